@@ -94,9 +94,15 @@ def merge_latest(older: DataFrame, newer: DataFrame, newer_order: list[str]) ->
 class ReadingStore:
     """A readings store rooted at a folder; see the module docstring for the layout."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    #: Order of log rows from topic capture: the latest record wins.
+    TOPIC_ORDER = ("arrival_ts", "topic", "partition", "offset")
+    #: Order of log rows from series files: the last line of the last file wins.
+    FILE_ORDER = ("path", "line_no")
+
+    def __init__(self, spark: SparkSession, root: str, log_order: tuple[str, ...] = TOPIC_ORDER):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log_order = list(log_order)
 
     # -- paths ---------------------------------------------------------------
     def _current_file(self) -> str:
@@ -158,8 +164,7 @@ class ReadingStore:
             return snap.select("series", "ts", "value", "seq", *PARTITION_COLUMNS, "hour", "minute")
         if where is not None:
             log = log.where(where)
-        merged = merge_latest(snap.select("series", "ts", "value", "seq"), log,
-                              ["arrival_ts", "topic", "partition", "offset"])
+        merged = merge_latest(snap.select("series", "ts", "value", "seq"), log, self.log_order)
         return with_calendar(merged)
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -183,10 +188,19 @@ class ReadingStore:
 
     def append_batch(self, readings: DataFrame, batch_id: int) -> None:
         """Append decoded readings of one stream trigger to the log (idempotent per ``batch_id``)."""
-        out = with_calendar(readings.select("series", "ts", "value", "arrival_ts", "topic", "partition", "offset"))
+        out = with_calendar(readings.select("series", "ts", "value", *self.log_order))
         (sort_for_layout(out).write.mode("overwrite")
          .partitionBy(*PARTITION_COLUMNS).parquet(f"{self._log_path()}/batch={int(batch_id)}"))
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Publish ``rows`` (``series, ts, value, seq``; raw store rows allowed) as the first snapshot.
+
+        Does nothing when the store already has a snapshot, so a restarted
+        capture job keeps what it has written.
+        """
+        if self.current_snapshot() is None:
+            self.replace(latest_rows(rows))
+
     def compact(self) -> str:
         """Fold the log into a new snapshot; later reads skip the folded log batches."""
         batches = self.log_batches()
