@@ -35,6 +35,27 @@ FROM latest GROUP BY ALL
 """
 
 
+# SQL of the one-minute candles over the stored history.
+DOWNSAMPLE_MINUTES_SQL = """
+WITH latest AS (
+  SELECT series, ts, arg_max(value, seq) AS value
+  FROM stored_readings GROUP BY series, ts
+)
+SELECT series, time_bucket(INTERVAL 1 MINUTE, ts) AS minute_start,
+       arg_min(value, ts) AS first_value, arg_max(value, ts) AS last_value,
+       max(value) AS max_value, min(value) AS min_value, count(*) AS n
+FROM latest GROUP BY ALL
+"""
+
+# SQL of the store keys written more than once with different values.
+STORE_CORRECTIONS_SQL = """
+WITH rows AS (SELECT DISTINCT series, ts, value, seq FROM stored_readings)
+SELECT series, ts, count(DISTINCT seq) AS writes, count(DISTINCT value) AS "values",
+       arg_max(value, seq) AS kept_value, arg_min(value, seq) AS first_value
+FROM rows GROUP BY series, ts HAVING count(DISTINCT value) > 1
+"""
+
+
 def _ts_window(df: DataFrame, series: list[str] | None, ts_from: datetime | None, ts_to: datetime | None) -> DataFrame:
     if series:
         df = df.where(F.col("series").isin(list(series)))

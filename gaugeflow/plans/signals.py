@@ -31,10 +31,14 @@ def trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of value against time (hours since 1970) per series file."""
     r = inputs.file_readings(spark, data_dir).select("path", "series", _hours().alias("x"),
                                                      F.col("value").cast("double").alias("y"))
-    return (r.groupBy("path")
-            .agg(F.first("series").alias("series"), F.count(F.lit(1)).alias("n"),
-                 F.regr_slope("y", "x").alias("slope_per_hour"), F.regr_intercept("y", "x").alias("intercept"),
-                 F.avg("y").alias("mean_value")))
+    agg = (r.groupBy("path")
+           .agg(F.first("series").alias("series"), F.count(F.lit(1)).alias("n"),
+                F.covar_pop("x", "y").alias("cxy"), F.var_pop("x").alias("vx"),
+                F.avg("x").alias("mx"), F.avg("y").alias("mean_value")))
+    # Slope and intercept stay null (rather than failing) when every x is equal.
+    slope = F.when(F.col("vx") > 0, F.try_divide(F.col("cxy"), F.col("vx")))
+    return agg.select("path", "series", "n", slope.alias("slope_per_hour"),
+                      (F.col("mean_value") - slope * F.col("mx")).alias("intercept"), "mean_value")
 
 
 def shape_features(readings: DataFrame) -> DataFrame:

@@ -108,3 +108,17 @@ def test_window_slots(spark):
     row = slots.where((F.col("line_no") == 2) & (F.col("bucket") == B0 + 2)).orderBy("slot").collect()
     assert [x.sum_value for x in row] == [3, 9, 0]
     assert [x.slot_bucket - B0 for x in row] == [0, 1, 2]
+
+
+def test_trend_slope_by_least_squares(spark, scratch):
+    import os
+    from gaugeflow.plans import signals
+    rows = [("/l/2026-01-01/a.data", i + 1, f"{3600 * i} {2 * i + 1}") for i in range(5)] + \
+        [("/l/2026-01-01/flat.data", 1, "7200 5"), ("/l/2026-01-01/flat.data", 2, "7200 6")]
+    d = os.path.join(scratch, "data")
+    spark.createDataFrame(rows, "path STRING, line_no INT, line STRING").write.parquet(os.path.join(d, "series_files.parquet"))
+    out = {r.path: r for r in signals.trend_slopes(spark, d).collect()}
+    a = out["/l/2026-01-01/a.data"]
+    assert abs(a.slope_per_hour - 2.0) < 1e-9 and abs(a.intercept - 1.0) < 1e-6 and a.n == 5
+    flat = out["/l/2026-01-01/flat.data"]
+    assert flat.slope_per_hour is None and flat.intercept is None and flat.mean_value == 5.5
