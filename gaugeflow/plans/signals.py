@@ -44,24 +44,37 @@ def trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shape_features(readings: DataFrame) -> DataFrame:
     """Per-file features that separate trends, waves, noise and constants.
 
-    ``abs_corr`` (linear fit strength), ``lag1`` (lag-one autocorrelation,
-    high for smooth signals), ``turn_rate`` (share of direction changes),
-    ``cv`` (relative spread) and ``distinct_ratio``.
+    ``abs_corr`` (strength of the linear fit), ``resid_lag1`` (lag-one
+    autocorrelation of what is left after the linear fit: high for waves,
+    low for noisy ramps and noise), ``lag1`` (raw smoothness), ``turn_rate``
+    (share of direction changes), ``smooth_turn_rate`` (direction changes
+    of a 5-point moving average), ``cv`` (relative spread) and
+    ``distinct_ratio``.  Windows are per file and ordered by line.
     """
     w = Window.partitionBy("path").orderBy("line_no")
     r = readings.select("path", "line_no", _hours().alias("x"), F.col("value").cast("double").alias("y"))
-    r = r.withColumn("prev_y", F.lag("y").over(w))
-    r = r.withColumn("d", F.col("y") - F.col("prev_y")).withColumn("prev_d", F.lag("d").over(w))
+    fit = r.groupBy("path").agg(F.covar_pop("x", "y").alias("cxy"), F.var_pop("x").alias("vx"),
+                                F.avg("x").alias("mx"), F.avg("y").alias("my"))
+    slope = F.coalesce(F.when(F.col("vx") > 0, F.try_divide(F.col("cxy"), F.col("vx"))), F.lit(0.0))
+    r = r.join(fit, "path").withColumn("e", F.col("y") - F.col("my") - slope * (F.col("x") - F.col("mx")))
+    smooth = F.avg("y").over(w.rowsBetween(-2, 2))
+    r = (r.withColumn("prev_y", F.lag("y").over(w)).withColumn("prev_e", F.lag("e").over(w))
+          .withColumn("sm", smooth))
+    r = (r.withColumn("d", F.col("y") - F.col("prev_y")).withColumn("prev_d", F.lag("d").over(w))
+          .withColumn("sd_", F.col("sm") - F.lag("sm").over(w)))
+    r = r.withColumn("prev_sd", F.lag("sd_").over(w))
     turn = (F.signum("d") * F.signum("prev_d") < 0).cast("double")
-    feats = (r.groupBy("path")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.coalesce(F.abs(_safe_corr("x", "y")), F.lit(0.0)).alias("abs_corr"),
-                  F.coalesce(_safe_corr("y", "prev_y"), F.lit(0.0)).alias("lag1"),
-                  F.coalesce(F.avg(turn), F.lit(0.0)).alias("turn_rate"),
-                  F.coalesce(F.stddev_pop("y") / F.greatest(F.abs(F.avg("y")), F.lit(1.0)), F.lit(0.0)).alias("cv"),
-                  (F.approx_count_distinct("y") / F.count(F.lit(1))).alias("distinct_ratio"),
-                  F.coalesce(F.try_divide(F.stddev_pop("d"), F.greatest(F.stddev_pop("y"), F.lit(1e-9))), F.lit(0.0)).alias("roughness")))
-    return feats
+    smooth_turn = (F.signum("sd_") * F.signum("prev_sd") < 0).cast("double")
+    return (r.groupBy("path")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.coalesce(F.abs(_safe_corr("x", "y")), F.lit(0.0)).alias("abs_corr"),
+                 F.coalesce(_safe_corr("e", "prev_e"), F.lit(0.0)).alias("resid_lag1"),
+                 F.coalesce(_safe_corr("y", "prev_y"), F.lit(0.0)).alias("lag1"),
+                 F.coalesce(F.avg(turn), F.lit(0.0)).alias("turn_rate"),
+                 F.coalesce(F.avg(smooth_turn), F.lit(0.0)).alias("smooth_turn_rate"),
+                 F.coalesce(F.try_divide(F.stddev_pop("y"), F.greatest(F.abs(F.avg("y")), F.lit(1.0))),
+                            F.lit(0.0)).alias("cv"),
+                 (F.approx_count_distinct("y") / F.count(F.lit(1))).alias("distinct_ratio")))
 
 
 def _safe_corr(a: str, b: str):
@@ -69,7 +82,7 @@ def _safe_corr(a: str, b: str):
     return F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
 
 
-FEATURES = ["abs_corr", "lag1", "turn_rate", "cv", "distinct_ratio", "roughness"]
+FEATURES = ["abs_corr", "resid_lag1", "lag1", "turn_rate", "smooth_turn_rate", "cv", "distinct_ratio"]
 
 
 def series_shape_classifier(spark: SparkSession, data_dir: str, folds: int = 5, min_readings: int = 5,
