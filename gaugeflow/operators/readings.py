@@ -34,8 +34,8 @@ def decode_all(records: DataFrame) -> DataFrame:
 
 def _split(decoded: DataFrame, keep, columns: list[str]) -> DataFrame:
     # A generator, not a filter: Catalyst pushes filters down through
-    # projections by inlining them, which would repeat the JSON parse once
-    # time the column is used; filters on a generator's output stay above it.
+    # projections by inlining them, which would repeat the JSON parse every
+    # time a decoded column is used; filters on a generator's output stay above it.
     row = F.struct(*[F.col(c) for c in columns])
     return decoded.select(F.inline(F.when(keep, F.array(row))))
 
