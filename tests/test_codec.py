@@ -64,3 +64,19 @@ def test_encode_decode_round_trip(spark):
     j = back.join(orig, "offset")
     assert j.count() == len(rows)
     assert j.where("series <=> s0 AND ts <=> t0 AND value <=> v0").count() == len(rows)
+
+
+def test_readings_and_rejects_cover_every_record_once(spark, data_root):
+    import os
+    from gaugeflow.plans import ingest
+    for scale in ("sf0.001", "odd"):
+        d = os.path.join(data_root, scale)
+        records = spark.read.parquet(os.path.join(d, "sensor_messages.parquet"))
+        keys = ["topic", "partition", "offset"]
+        good = ingest.decode_readings(spark, d).select(*keys)
+        bad = ingest.reject_report(spark, d)
+        assert bad.where("reason IS NULL").count() == 0
+        both = good.unionByName(bad.select(*keys))
+        assert both.count() == records.count()
+        assert both.join(records.select(*keys), keys, "left_anti").count() == 0
+        assert records.select(*keys).join(both, keys, "left_anti").count() == 0
