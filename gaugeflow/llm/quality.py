@@ -79,7 +79,7 @@ class Chains:
         after = np.where(last[:, None], edge, np.roll(own, -1, 0) + 2 * FEATURES) if n else own
         self.active = np.concatenate([own, before, after, np.full((n, 1), edge + 1)], 1)
         self.order = self.starts[np.argsort(-self.sizes, kind="stable")]
-        self.alive = np.searchsorted(-np.sort(-self.sizes), -np.arange(self.sizes.max(initial=0)), "left")
+        self.alive = np.searchsorted(np.sort(-self.sizes), -np.arange(self.sizes.max(initial=0)), "left")
         self.last = last
 
     def marginals(self, weights: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
