@@ -65,7 +65,7 @@ def close_fingerprints(windows: DataFrame, items: DataFrame) -> DataFrame:
              .select("item", "k", F.col("value").bitwiseXOR(F.col("flips")).alias("value")))
     probes = windows.select("fingerprint").distinct().select(F.col("fingerprint").alias("window"), blocks().alias("b")).select(
         "window", "b.k", "b.value")
-    return probes.join(index, ["k", "value"]).where(
+    return probes.hint("merge").join(index, ["k", "value"]).where(
         F.bit_count(F.col("window").bitwiseXOR(F.col("item"))) <= RADIUS).select("window", "item").distinct()
 
 

@@ -123,7 +123,8 @@ def repeated_runs(docs: DataFrame, length: int, phrase: int) -> DataFrame:
 
     runs = settle(dictionary.groupBy("shard").cogroup(docs.groupBy("shard")).applyInArrow(
         locate, "doc_id long, start int, run long"), "runs")
-    owners = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
+    # settled, so that the join may split the rows of a run that many documents share
+    owners = settle(runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last"), "runs")
     return runs.join(owners, "run").where("owner < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 

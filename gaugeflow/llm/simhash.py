@@ -66,7 +66,8 @@ def near_pairs(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
                           F.lit(_signed(of)).alias("segment"), F.lit(b == bits[0]).alias("first")) for b in bits]
     index = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*rows)).alias("v")).select(
         "fingerprint", "v.*")
-    a, b = index.alias("a"), index.alias("b")
+    # the index has many rows for each point, which the planner doesn't foresee: it must not be broadcast
+    a, b = index.hint("merge").alias("a"), index.alias("b")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.rest") == F.col("b.rest"))
                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differ) <= distance)
