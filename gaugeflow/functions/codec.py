@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.timecols import epoch_seconds_text, seconds_text_to_ts
 
 # Text forms accepted inside JSON strings.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # First character of the JSON text of a number.
 NUMBER_START = r"^[-0-9]"
+# A JSON number without an exponent, and its whole part.
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+WHOLE_PART = r"^-?[0-9]+"
 # White space JSON allows around a document.
 JSON_SPACE_CHARS = " \t\r\n"
 
@@ -28,6 +31,11 @@ def decode_columns(df: DataFrame, value: str = "value", prefix: str = "_d_") ->
     successive projections so the JSON is parsed once per record and each
     field is extracted once; Spark keeps these stages apart because the
     parse is too costly to inline into every use.
+
+    The parser stops after the first value and would let more text follow, so
+    the message is parsed as the first element of an array whose second is
+    the message's hash; only a message that is one whole value leaves the hash
+    in its place.
     """
     keep = [c for c in df.columns]
     p = prefix
@@ -35,17 +43,20 @@ def decode_columns(df: DataFrame, value: str = "value", prefix: str = "_d_") ->
     text = raw.cast("string")
     stage1 = df.select(*keep, raw.isNull().alias(p + "null"), F.is_valid_utf8(text).alias(p + "utf8"),
                        F.btrim(text, F.lit(JSON_SPACE_CHARS)).alias(p + "body"))
-    stage2 = stage1.select("*", F.when(F.col(p + "utf8"), F.try_parse_json(F.col(value).cast("string"))).alias(p + "doc"))
+    mark = F.xxhash64(F.col(value))
+    closed = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(","), mark.cast("string"), F.lit("]"))
+    stage2 = stage1.select("*", mark.alias(p + "mark"), F.when(F.col(p + "utf8"), F.try_parse_json(closed)).alias(p + "doc"))
     doc = F.col(p + "doc")
     stage3 = stage2.select(
         "*",
-        F.to_json(F.try_variant_get(doc, "$.series", "variant")).alias(p + "sj"),
-        F.to_json(F.try_variant_get(doc, "$.timestamp", "variant")).alias(p + "tj"),
-        F.to_json(F.try_variant_get(doc, "$.value", "variant")).alias(p + "vj"),
-        F.try_variant_get(doc, "$.series", "string").alias(p + "ss"),
-        F.try_variant_get(doc, "$.timestamp", "string").alias(p + "ts_raw"),
-        F.try_variant_get(doc, "$.value", "string").alias(p + "v_raw"),
+        F.to_json(F.try_variant_get(doc, "$[0].series", "variant")).alias(p + "sj"),
+        F.to_json(F.try_variant_get(doc, "$[0].timestamp", "variant")).alias(p + "tj"),
+        F.to_json(F.try_variant_get(doc, "$[0].value", "variant")).alias(p + "vj"),
+        F.try_variant_get(doc, "$[0].series", "string").alias(p + "ss"),
+        F.try_variant_get(doc, "$[0].timestamp", "string").alias(p + "ts_raw"),
+        F.try_variant_get(doc, "$[0].value", "string").alias(p + "v_raw"),
         doc.isNull().alias(p + "unparsed"),
+        F.try_variant_get(doc, "$[1]", "long").eqNullSafe(F.col(p + "mark")).alias(p + "whole"),
     ).drop(p + "doc")
     sj, tj, vj = F.col(p + "sj"), F.col(p + "tj"), F.col(p + "vj")
     t_raw, v_raw = F.col(p + "ts_raw"), F.col(p + "v_raw")
@@ -58,6 +69,7 @@ def decode_columns(df: DataFrame, value: str = "value", prefix: str = "_d_") ->
         F.when(t_str & t_raw.rlike(DECIMAL_TEXT), seconds_text_to_ts(t_raw))
          .when(t_num, seconds_text_to_ts(tj)).alias(p + "tsv"),
         F.when(v_str & v_raw.rlike(INTEGER_TEXT), v_raw.try_cast("long"))
+         .when(vj.rlike(PLAIN_NUMBER), F.regexp_extract(vj, WHOLE_PART, 0).try_cast("long"))
          .when(v_num, vj.try_cast("decimal(38,18)").try_cast("long")).alias(p + "val"),
     )
     body = F.col(p + "body")
@@ -66,7 +78,7 @@ def decode_columns(df: DataFrame, value: str = "value", prefix: str = "_d_") ->
         .when(~F.col(p + "utf8"), F.lit("invalid_utf8"))
         .when(F.col(p + "unparsed"), F.lit("malformed_json"))
         .when(~body.startswith("{"), F.lit("not_an_object"))
-        .when(~body.endswith("}"), F.lit("trailing_characters"))
+        .when(~F.col(p + "whole"), F.lit("trailing_characters"))
         .when(sj.isNull() | (sj == "null"), F.lit("missing_series"))
         .when(~sj.startswith('"'), F.lit("series_not_string"))
         .when(tj.isNull() | (tj == "null"), F.lit("missing_timestamp"))

@@ -4,17 +4,12 @@
   which are exact while a sketch holds few items and mergeable across
   tasks and stream triggers.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary).
-* Heavy hitters use the Misra-Gries summary: each task keeps at most ``k``
-  counters over its rows, and the per-task summaries are summed by a
-  shuffle keyed by item.  A count is under-estimated by at most
-  ``rows / (k + 1)``, so every item above the support threshold is found.
+* Heavy hitters use a frequent-items sketch (``approx_top_k``), which keeps a
+  bounded number of items and counts however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,40 +33,14 @@ def merge_sketches(col: str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_union_agg(F.col(col), True)
 
 
-def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
-    """Per-task Misra-Gries summaries ``item, count`` with at most ``k`` counters per task.
-
-    Batches from Arrow are counted with pandas and folded into the summary;
-    whenever it exceeds ``k`` counters, the (k+1)-th largest count is
-    subtracted from all and non-positive counters are dropped.
-    """
-    schema = f"{item} string, count long"
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for b in batches:
-            counts = b[item].value_counts(dropna=True)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({item: counters.index.astype(str), "count": counters.values.astype("int64")})
-
-    return df.select(item).where(F.col(item).isNotNull()).mapInPandas(summarize, schema)
-
-
 def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """Items holding at least ``support`` of the rows, with an estimated count.
 
-    Counters are kept at ``k = ceil(1 / error)`` per task, so summed
-    estimates are low by at most ``error * N``.  Items whose estimate reaches
-    ``(support - error) * N`` are reported; ``est_n`` adds half the error
-    bound so the absolute error is at most ``error * N / 2``.
+    One aggregate counts the rows and keeps a frequent-items sketch of bounded
+    size, whose estimates are off by at most ``error`` of the rows.  Items
+    estimated within that error of the support, or over it, are reported.
     """
-    import math
-    k = math.ceil(1.0 / error)
-    total = df.where(F.col(item).isNotNull()).count()
-    summary = misra_gries(df, item, k).groupBy(item).agg(F.sum("count").alias("low"))
-    threshold = (support - error) * total
-    return (summary.where(F.col("low") >= F.lit(threshold))
-            .select(item, (F.col("low") + F.lit(error * total / 2.0)).cast("double").alias("est_n")))
+    top = F.expr(f"approx_top_k(`{item}`, {int(2 / support)}, {int(4 / error)})")
+    found = df.where(F.col(item).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= (support - error) * F.col("total"))
+            .select(F.col("t.item").alias(item), F.col("t.count").cast("double").alias("est_n")))

@@ -10,16 +10,30 @@ from gaugeflow.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND,
                                           utc_calendar, micros, floor_div)
 
 
+def exact_sum(col: str):
+    """Sum of a long column, null if it doesn't fit a long.
+
+    High and low halves are summed apart, so nothing overflows on the way.
+    """
+    v = F.col(col).cast("long")
+    high, low = F.sum(F.shiftright(v, 32)), F.sum(v.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return (high.cast("decimal(20,0)") * F.lit(2**32).cast("decimal(10,0)") + low.cast("decimal(20,0)")).try_cast("long")
+
+
 def value_stats(col: str = "value") -> list:
     """max, min, overflow-safe sum and count of a value column."""
     return [F.max(col).alias("max_value"), F.min(col).alias("min_value"),
-            F.try_sum(col).alias("sum_value"), F.count(F.lit(1)).alias("n")]
+            exact_sum(col).alias("sum_value"), F.count(F.lit(1)).alias("n")]
 
 
 def merge_stats() -> list:
-    """Merge partial statistics rows: max of max, min of min, sum of sums and counts."""
+    """Merge partial statistics rows: max of max, min of min, sum of sums and counts.
+
+    The sum is null if a part's is, as that part overflowed.
+    """
+    complete = F.count("sum_value") == F.count(F.lit(1))
     return [F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value"),
-            F.try_sum("sum_value").alias("sum_value"), F.sum("n").alias("n")]
+            F.when(complete, exact_sum("sum_value")).alias("sum_value"), F.sum("n").alias("n")]
 
 
 def bucket_stats(readings: DataFrame, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:

@@ -30,33 +30,14 @@ RESULT_SCHEMA = ("line_no BIGINT, series STRING, window_size INT, rule STRING, b
                  "status STRING, message STRING")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def tracked_readings(readings: DataFrame, config: DataFrame) -> DataFrame:
+    """Readings of configured series only."""
+    return readings.join(config.select("series").distinct(), "series", "left_semi")
 
 
-def config_facts(config: DataFrame, max_rows: int = settings.BROADCAST_ROW_LIMIT) -> tuple[bool, int]:
-    """(whether the config is small enough to broadcast, largest window size), in one pass."""
-    row = config.agg(F.count(F.lit(1)), F.max("window_size")).first()
-    return row[0] <= max_rows, int(row[1]) if row[1] is not None else 1
-
-
-def _maybe_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
-    if small is None:
-        return broadcast_if_small(df)
-    return F.broadcast(df) if small else df
-
-
-def tracked_readings(readings: DataFrame, config: DataFrame, small: bool | None = None) -> DataFrame:
-    """Readings of configured series only (a broadcast semi-join when the config is small)."""
-    series = _maybe_broadcast(config.select("series").distinct(), small)
-    return readings.join(series, "series", "left_semi")
-
-
-def window_statistics(partials: DataFrame, config: DataFrame, lo: int, hi: int,
-                      small: bool | None = None) -> DataFrame:
+def window_statistics(partials: DataFrame, config: DataFrame, lo: int, hi: int) -> DataFrame:
     """Merged statistics per (series, window_size, bucket) for buckets ``lo..hi`` that hold data."""
-    sizes = _maybe_broadcast(config.select("series", "window_size").distinct(), small)
+    sizes = config.select("series", "window_size").distinct()
     n_col = F.col("window_size")
     touched = (partials.join(sizes, "series")
                .where((F.col("bucket") <= F.lit(hi)) & (F.col("bucket") + n_col - 1 >= F.lit(lo))))
@@ -74,13 +55,13 @@ def config_grid(config: DataFrame, lo: int, hi: int) -> DataFrame:
 
 
 def window_results(partials: DataFrame, config: DataFrame, lo: int | None, hi: int | None,
-                   registry: RuleRegistry | None = None, small: bool | None = None) -> DataFrame:
+                   registry: RuleRegistry | None = None) -> DataFrame:
     """Rule results for every config row and bucket in ``[lo, hi]`` from bucket partials."""
     spark = partials.sparkSession
     if lo is None or hi is None or hi < lo:
         return spark.createDataFrame([], RESULT_SCHEMA)
     registry = registry or RuleRegistry.default()
-    merged = window_statistics(partials, config, lo, hi, small)
+    merged = window_statistics(partials, config, lo, hi)
     grid = config_grid(config, lo, hi)
     joined = grid.join(merged, ["series", "window_size", "bucket"], "left")
     return apply_rules(joined, registry).select(
@@ -101,10 +82,9 @@ def monitor(readings: DataFrame, config: DataFrame, lo: int | None, hi: int | No
     if lo is None or hi is None:
         return window_results(readings, config, None, None, registry)
     from gaugeflow.functions.timecols import bucket_of
-    small, widest = config_facts(config)
-    earliest = lo - widest + 1
-    relevant = tracked_readings(readings, config, small).where(bucket_of("ts", seconds).between(earliest, hi))
-    return window_results(bucket_stats(relevant, seconds), config, lo, hi, registry, small)
+    earliest = lo - max_window(config) + 1
+    relevant = tracked_readings(readings, config).where(bucket_of("ts", seconds).between(earliest, hi))
+    return window_results(bucket_stats(relevant, seconds), config, lo, hi, registry)
 
 
 def window_slots(partials: DataFrame, config: DataFrame, lo: int | None, hi: int | None) -> DataFrame:

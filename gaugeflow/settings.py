@@ -19,9 +19,5 @@ AHEAD_SECONDS = 300
 # reporting gap.
 GAP_SECONDS = 600
 
-# Largest number of rows a dimension-like input (window config, registered
-# rules) may have before joins stop broadcasting it.
-BROADCAST_ROW_LIMIT = 200_000
-
 DEFAULT_REPLAY_TOPIC = "sensor-replay"
 DEFAULT_LIVE_TOPIC = "sensor-readings"

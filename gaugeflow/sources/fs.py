@@ -29,16 +29,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden sibling, then rename it into place."""
+    """Write a new small text file atomically: write a hidden sibling, then rename it into place.
+
+    Fails if the file exists, as another writer was faster.
+    """
     jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
 
 

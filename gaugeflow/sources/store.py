@@ -3,11 +3,12 @@
 Layout under a root folder::
 
     snapshots/<id>/year=YYYY/month=M/day=D/*.parquet   compacted rows, unique (series, ts)
-    CURRENT                                            id of the visible snapshot
+    current/<n>                                        the highest n names the visible snapshot
     log/batch=<n>/year=YYYY/month=M/day=D/*.parquet    readings appended by streaming capture
 
-A snapshot becomes visible only when ``CURRENT`` is renamed into place, so
-readers never see a half-written store.  Streaming capture appends each
+A snapshot becomes visible when the next file of ``current`` is renamed into
+place; earlier ones stay, so readers see the old store or the new one whenever
+a writer stops.  Streaming capture appends each
 trigger to its own ``log/batch=<n>`` folder (overwritten on retry, so a
 replayed trigger never doubles rows) and readers resolve the log against the
 snapshot: the log is newer than every snapshot row, and inside the log the
@@ -99,14 +100,18 @@ class ReadingStore:
     #: Order of log rows from series files: the last line of the last file wins.
     FILE_ORDER = ("path", "line_no")
 
+    ORDER_TYPES = {"arrival_ts": "TIMESTAMP", "topic": "STRING", "partition": "INT", "offset": "BIGINT",
+                   "path": "STRING", "line_no": "INT"}
+
     def __init__(self, spark: SparkSession, root: str, log_order: tuple[str, ...] = TOPIC_ORDER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_order = list(log_order)
 
     # -- paths ---------------------------------------------------------------
-    def _current_file(self) -> str:
-        return f"{self.root}/CURRENT"
+    def _published(self) -> list[str]:
+        """Names of the pointer files, oldest first."""
+        return sorted(n for n in fs.list_names(self.spark, f"{self.root}/current") if n.isdigit())
 
     def _snapshot_path(self, snap_id: str) -> str:
         return f"{self.root}/snapshots/{snap_id}"
@@ -116,7 +121,8 @@ class ReadingStore:
 
     def _pointer(self) -> tuple[str | None, int]:
         """(visible snapshot id, highest log batch folded into it; -1 if none)."""
-        text = fs.read_text(self.spark, self._current_file())
+        published = self._published()
+        text = fs.read_text(self.spark, f"{self.root}/current/{published[-1]}") if published else None
         if not text:
             return None, -1
         snap, _, floor = text.strip().partition(",")
@@ -126,18 +132,20 @@ class ReadingStore:
         return self._pointer()[0]
 
     def log_batches(self) -> list[int]:
+        """Batches written to the end, in order; one that is still being written has no success mark yet."""
         names = fs.list_names(self.spark, self._log_path())
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+        return sorted(int(n.split("=", 1)[1]) for n in names
+                      if n.startswith("batch=") and fs.exists(self.spark, f"{self._log_path()}/{n}/_SUCCESS"))
 
     # -- reads -----------------------------------------------------------------
     def snapshot(self) -> DataFrame:
         """Rows of the visible snapshot: store columns plus ``seq``."""
         snap = self.current_snapshot()
+        schema = ("series STRING, ts TIMESTAMP, value BIGINT, seq BIGINT, hour INT, minute INT, "
+                  "year INT, month INT, day INT")
         if snap is None:
-            schema = ("series STRING, ts TIMESTAMP, value BIGINT, seq BIGINT, hour INT, minute INT, "
-                      "year INT, month INT, day INT")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._snapshot_path(snap))
+        return self.spark.read.schema(schema).parquet(self._snapshot_path(snap))
 
     def log(self) -> DataFrame | None:
         """Log rows not yet folded into the visible snapshot, or None."""
@@ -145,7 +153,9 @@ class ReadingStore:
         batches = [b for b in self.log_batches() if b > floor]
         if not batches:
             return None
-        log = self.spark.read.option("basePath", self._log_path()).parquet(
+        order = ", ".join(f"{c} {self.ORDER_TYPES[c]}" for c in self.log_order)
+        schema = f"series STRING, ts TIMESTAMP, value BIGINT, {order}, hour INT, minute INT, batch BIGINT, year INT, month INT, day INT"
+        log = self.spark.read.schema(schema).option("basePath", self._log_path()).parquet(
             *[f"{self._log_path()}/batch={b}" for b in batches])
         return log.drop("batch")
 
@@ -183,7 +193,8 @@ class ReadingStore:
         out = with_calendar(rows.select("series", "ts", "value", "seq"))
         (sort_for_layout(out).write.mode("errorifexists")
          .partitionBy(*PARTITION_COLUMNS).parquet(self._snapshot_path(snap_id)))
-        fs.write_text(self.spark, self._current_file(), f"{snap_id},{floor}")
+        number = int(published[-1]) + 1 if (published := self._published()) else 0
+        fs.write_text(self.spark, f"{self.root}/current/{number:012d}", f"{snap_id},{floor}")
         return snap_id
 
     def append_batch(self, readings: DataFrame, batch_id: int) -> None:

@@ -1,30 +1,12 @@
 """Access to the Parquet tables of a data folder (one ``<name>.parquet`` per table)."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``."""
-    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give an input with fewer splits than task slots one split per slot.
-
-    A file written as a single Parquet row group is read by one task however
-    many cores there are.  When the scan has fewer partitions than the
-    default parallelism, a round-robin repartition spreads the CPU-heavy
-    work that follows (JSON decoding, parsing) over every core.  A large
-    input has many more splits than slots and is left untouched, so this
-    never adds a shuffle of big data.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))

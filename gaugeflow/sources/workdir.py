@@ -18,16 +18,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
-    directory; when neither is set, a ``_gaugeflow`` folder under the
-    session's warehouse directory, which a cluster also keeps on shared
-    storage.
+    directory.  There is no default: a folder that isn't shared would lose
+    rows on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         root = getter() if getter else None
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_gaugeflow"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return str(root).rstrip("/")
 
 

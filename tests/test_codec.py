@@ -8,6 +8,8 @@ GOOD = [
     (b'{"series":"a","timestamp":1500000002,"value":5.9}', 1500000002000000, 5),
     (b'{"series":"a","timestamp":1500000003,"value":-5.9}', 1500000003000000, -5),
     (b'{"series":"a","timestamp":1500000004,"value":1,"x":2}', 1500000004000000, 1),
+    (b'{"series":"a","timestamp":1500000004,"value":5.9999999999999999999}', 1500000004000000, 5),
+    (b'{"series":"a","timestamp":1500000004,"value":-0.5}', 1500000004000000, 0),
     (b'{"value":3,"timestamp":1772409600.1229999,"series":"a"}', 1772409600123000, 3),
     (b'  {"series": "a\\u00b0", "timestamp": "-1.5", "value": "-9223372036854775808"}\n', -1500000, -9223372036854775808),
 ]
@@ -26,6 +28,13 @@ BAD = [
     b'{"series":"a","timestamp":1,"val',
     b'[1,2,3]',
     b'{"series":"a","timestamp":true,"value":1}',
+    b'{"series":"a","timestamp":1,"value":1}{"x":1}',
+    b'{"series":"a","timestamp":1,"value":1},{"x":1}',
+    b'{"series":"a","timestamp":1,"value":1} x}',
+    b'{"series":"a","timestamp":1,"value":1}}',
+    b'{"series":"a","timestamp":1,"value":1}] [{}',
+    b'{"series":"a","timestamp":1,"value":"5\\n"}',
+    b'{"series":"a","timestamp":"1\\n","value":5}',
 ]
 
 
@@ -35,7 +44,7 @@ def test_decode_golden(spark):
     for i, (_, us, v) in enumerate(GOOD):
         assert d[i]["reason"] is None, (GOOD[i], d[i])
         assert (d[i]["us"], d[i]["value"]) == (us, v)
-    assert d[6]["series"] == "a°"
+    assert d[8]["series"] == "a°"
     for row in d[len(GOOD):]:
         assert row["reason"] is not None and row["series"] is None and row["value"] is None, row
 
