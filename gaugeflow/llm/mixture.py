@@ -32,14 +32,14 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.work import settle
 
 #: Bytes of context and bits of its hash, for each predictor.
-CONTEXTS = ((2, 14), (3, 16), (5, 16))
+CONTEXTS = ((2, 12), (3, 15), (5, 15))
 OFFSETS = np.cumsum([0] + [256 << bits for _, bits in CONTEXTS])
 SLOTS = int(OFFSETS[-1])
 PACK = 20
 #: Tasks that learn from the words, whatever the corpus's size; each returns counts for at most SLOTS contexts.
 LEARNERS = 24
 #: Words looked at together.
-BATCH = 20_000
+BATCH = 5_000
 #: Log odds are kept as signed bytes, in steps of 1 / SCALE.
 SCALE = 14.0
 #: First weights: a row for each number of known longer contexts, a column for each context.
@@ -141,7 +141,7 @@ def vocabulary(docs: DataFrame, learn: str) -> DataFrame:
             for text, learned in zip(batch.column("text"), batch.column("learned").to_pylist()):
                 words = tokens(text.as_py())
                 found.update(words) if learned else found.update(dict.fromkeys(words, 0))
-                if len(found) > 400_000:
+                if len(found) > 200_000:
                     yield rows(found)
                     found.clear()
         yield rows(found)
