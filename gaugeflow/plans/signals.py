@@ -7,8 +7,6 @@ Spark MLlib.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +15,11 @@ from gaugeflow.functions.timecols import MICROS_PER_HOUR, bucket_of, micros
 from gaugeflow.operators import stats
 from gaugeflow.plans import inputs
 from gaugeflow.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from gaugeflow.sources.workdir import new_work_dir
 
 SHAPES = ["constant", "periodic", "random", "trend"]
+#: What a shape given by rule counts for, next to a hand label.
+RULE_WEIGHT = 0.1
 
 
 def _hours(ts: str = "ts"):
@@ -85,57 +84,55 @@ def _safe_corr(a: str, b: str):
 FEATURES = ["abs_corr", "resid_lag1", "lag1", "turn_rate", "smooth_turn_rate", "cv", "distinct_ratio"]
 
 
+def shape_by_rule():
+    """Shape from scale-free features alone: what a file looks like before any label is known."""
+    return (F.when((F.col("cv") < 0.01) | (F.col("distinct_ratio") * F.col("n") < 1.5), "constant")
+            .when((F.col("abs_corr") > 0.85), "trend")
+            .when((F.col("resid_lag1") > 0.6) | (F.col("smooth_turn_rate") < 0.2), "periodic")
+            .otherwise("random"))
+
+
 def series_shape_classifier(spark: SparkSession, data_dir: str, folds: int = 5, min_readings: int = 5,
                             seed: int = 7) -> DataFrame:
     """Classify every series file's signal as trend, periodic, random or constant.
 
-    A random forest learns from the hand labels.  Labeled files are scored by
-    a model trained on the other folds only (held-out predictions);
-    unlabeled files by a model trained on every label.  The held-out
-    agreement per shape is logged.
+    A random forest learns from the hand labels and, with a small weight, from
+    the shape that fixed rules give every file, so it works however few labels
+    there are.  A labeled file is scored by a forest that saw no label of its
+    fold.  The held-out agreement per shape is written next to the results, as
+    table ``shape-agreement-*`` in the checkpoint folder.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
     feats = shape_features(inputs.file_readings(spark, data_dir)).where(F.col("n") >= min_readings)
     labels = read_table(spark, data_dir, "shape_labels").select("path", F.col("shape").alias("label"))
-    data = (feats.join(labels, "path", "left")
-            .withColumn("fold", F.pmod(F.xxhash64("path"), F.lit(folds)).cast("int"))).persist()
-
-    def fit(train: DataFrame):
-        indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc").fit(train)
-        pipe = Pipeline(stages=[
-            indexer,
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=60, maxDepth=6, seed=seed),
-            IndexToString(inputCol="prediction", outputCol="shape", labels=indexer.labels),
-        ])
-        return pipe.fit(train)
-
-    labeled = data.where(F.col("label").isNotNull())
-    parts = []
-    for f in range(folds):
-        train = labeled.where(F.col("fold") != f)
-        test = labeled.where(F.col("fold") == f)
-        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
-            continue
-        parts.append(fit(train).transform(test).select("path", "shape", "label"))
-    unlabeled = data.where(F.col("label").isNull())
-    if labeled.limit(1).count() > 0:
-        parts.append(fit(labeled).transform(unlabeled).select("path", "shape", "label"))
-    if not parts:
-        data.unpersist()
-        return spark.createDataFrame([], "path STRING, shape STRING")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.persist()
-    report = (out.where(F.col("label").isNotNull()).groupBy("label")
-              .agg(F.avg((F.col("shape") == F.col("label")).cast("double")).alias("agreement"),
-                   F.count(F.lit(1)).alias("files")).collect())
-    for row in report:
-        log.info("held-out agreement for %s: %.3f over %d files", row["label"], row["agreement"], row["files"])
+    path = new_work_dir(spark, "shape-features")
+    (feats.join(labels, "path", "left").withColumn("rule", shape_by_rule())
+     .withColumn("fold", F.pmod(F.xxhash64("path"), F.lit(folds)).cast("int")).write.parquet(path))
+    data = spark.read.parquet(path)
+    number = lambda c: F.array_position(F.array(*map(F.lit, SHAPES)), F.col(c)).cast("double") - 1
+    by_rule = data.select(*FEATURES, number("rule").alias("y"), F.lit(RULE_WEIGHT).alias("weight"))
+    forest = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), RandomForestClassifier(
+        labelCol="y", featuresCol="features", weightCol="weight", numTrees=60, maxDepth=6, seed=seed)])
+
+    def predicted(fold: int, files: DataFrame) -> DataFrame:
+        seen = data.where(F.col("label").isin(SHAPES) & (F.col("fold") != fold)).select(
+            *FEATURES, number("label").alias("y"), F.lit(1.0).alias("weight"))
+        if by_rule.isEmpty():
+            return files.select("path", "rule", "label")
+        votes = forest.fit(by_rule.unionByName(seen)).transform(files)
+        return votes.select("path", F.element_at(F.array(*map(F.lit, SHAPES)), F.col("prediction").cast("int") + 1).alias("shape"), "label")
+
+    out = predicted(-1, data.where("label IS NULL"))
+    for fold in range(folds):
+        out = out.union(predicted(fold, data.where((F.col("fold") == fold) & F.col("label").isNotNull())))
+    done = new_work_dir(spark, "shapes")
+    out.write.parquet(done)
+    out = spark.read.parquet(done)
+    shape_agreement(out.select("path", "shape"), labels.withColumnRenamed("label", "shape")).write.parquet(
+        new_work_dir(spark, "shape-agreement"))
     return out.select("path", "shape")
 
 
@@ -146,14 +143,15 @@ def shape_agreement(predictions: DataFrame, labels: DataFrame) -> DataFrame:
                                   F.count(F.lit(1)).alias("files"))
 
 
-def period_estimation(spark: SparkSession, data_dir: str, min_crossings: int = 3) -> DataFrame:
+def period_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat period of each series file from the spacing of its mean-level crossings.
 
     A crossing is where the value passes the file's mean with a hysteresis
     of a fifth of a standard deviation, so noise around the mean does not
     count twice.  The period is twice the median spacing between
-    consecutive crossings.  Files are listed with their hand label when one
-    exists, so periodic files can be picked out.
+    consecutive crossings; files that cross fewer than three times have none.
+    ``confidence`` is near 1 for even spacings that are long against the time
+    between readings, as a wave has, and near 0 for noise.
     """
     r = inputs.file_readings(spark, data_dir)
     level = r.groupBy("path").agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sd"))
@@ -166,13 +164,18 @@ def period_estimation(spark: SparkSession, data_dir: str, min_crossings: int = 3
     c = crossings.withColumn("prev_ts", F.lag("ts").over(w)).withColumn(
         "spacing", (micros("ts") - micros("prev_ts")) / F.lit(1e6))
     per = (c.groupBy("path")
-           .agg(F.first("series").alias("series"), F.count(F.lit(1)).alias("crossings"),
-                F.percentile_approx("spacing", 0.5).alias("half_period")))
+           .agg(F.count(F.lit(1)).alias("crossings"), F.percentile_approx("spacing", 0.5).alias("half"),
+                F.avg("spacing").alias("mean"), F.stddev_pop("spacing").alias("spread")))
+    step = r.groupBy("path").agg(F.first("series").alias("series"), F.count(F.lit(1)).alias("n"),
+                                 ((F.max(micros("ts")) - F.min(micros("ts"))) / F.lit(1e6)).alias("seconds"))
     labels = read_table(spark, data_dir, "shape_labels").select("path", F.col("shape").alias("labeled_shape"))
-    return (per.where(F.col("crossings") >= min_crossings)
-            .join(labels, "path", "left")
-            .select("path", "series", "labeled_shape", "crossings",
-                    (F.col("half_period") * 2).alias("period_seconds")))
+    even = F.greatest(1 - F.try_divide(F.col("spread"), F.col("mean")), F.lit(0.0))
+    long = F.greatest(1 - F.try_divide(3 * F.col("seconds"), F.col("half") * F.col("n")), F.lit(0.0))
+    known = F.col("crossings") >= 3
+    return (step.join(per, "path", "left").join(labels, "path", "left")
+            .select("path", "series", "labeled_shape", F.coalesce("crossings", F.lit(0)).alias("crossings"),
+                    F.when(known, F.col("half") * 2).alias("period_seconds"),
+                    F.coalesce(F.when(known, even * long), F.lit(0.0)).alias("confidence")))
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS,
@@ -181,51 +184,64 @@ def anomaly_scores(spark: SparkSession, data_dir: str, seconds: int = settings.B
 
     The baseline per series is the mean and spread of its historical bucket
     averages (stored readings, latest write per key); each bucket of the
-    topic readings is scored against it.  Series without history get no
-    score.
+    topic readings is scored against it.  History from the topic's own time
+    on doesn't count.  The spread is taken as one unit at least, so that a
+    jump of a series that was constant scores high.  Series without history
+    are marked ``no_history`` and have no score.
     """
+    first, _ = inputs.arrival_range(spark, data_dir, seconds)
     hist = stats.bucket_stats(inputs.store_latest(spark, data_dir), seconds)
+    if first is not None:
+        hist = hist.where(F.col("bucket") < first)
     base = (hist.withColumn("avg", F.col("sum_value") / F.col("n"))
             .groupBy("series").agg(F.avg("avg").alias("baseline_mean"), F.stddev_pop("avg").alias("baseline_std"),
                                    F.count(F.lit(1)).alias("baseline_buckets")))
     live = stats.bucket_stats(inputs.readings(spark, data_dir), seconds).withColumn(
         "avg_value", F.col("sum_value") / F.col("n"))
-    z = F.when(F.col("baseline_std") > 0, (F.col("avg_value") - F.col("baseline_mean")) / F.col("baseline_std"))
-    return (live.join(base, "series")
+    z = (F.col("avg_value") - F.col("baseline_mean")) / F.greatest(F.col("baseline_std"), F.lit(1.0))
+    return (live.join(base, "series", "left")
             .select("series", "bucket", "n", "avg_value", "baseline_mean", "baseline_std", "baseline_buckets",
-                    z.alias("z_score"), (F.abs(z) > F.lit(threshold)).alias("anomalous")))
+                    z.alias("z_score"), F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("anomalous"),
+                    F.col("baseline_mean").isNull().alias("no_history")))
 
 
 def series_forecast(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS,
-                    history_buckets: int = 120) -> DataFrame:
-    """Next-bucket forecast of each tracked series' average, min and max from its recent buckets.
-
-    History is the stored readings (latest write per key) plus the decoded
-    topic readings.  For each configured series a least-squares line over
-    its last ``history_buckets`` non-empty buckets extrapolates the average
-    to the bucket after its last one; min and max are forecast as the
-    average plus the recent mean offsets.  The forecast is checked against
-    the built-in thresholds.
+                    half_life: int = 120) -> DataFrame:
+    """Forecast of each configured window's next statistics, from all the history of its series.
+
+    History is the stored readings and the topic's, one for each instant, up
+    to the last arrival, so clocks that run ahead don't move the present.  The
+    forecast average follows a least-squares line over the series' buckets in
+    which weights halve every ``half_life`` buckets; minimum and maximum keep
+    their usual distance from the average, which grows with the window as the
+    series moves.  ``alert_expected`` tells whether the row's own rule would
+    then alert; it is null for rules other than the built-in ones.
     """
     cfg = inputs.config(spark, data_dir)
-    tracked = cfg.select("series").distinct()
-    hist = inputs.store_latest(spark, data_dir).select("series", "ts", "value").unionByName(
+    _, now = inputs.arrival_range(spark, data_dir, seconds)
+    both = inputs.store_latest(spark, data_dir).select("series", "ts", "value").union(
         inputs.readings(spark, data_dir).select("series", "ts", "value"))
-    hist = hist.join(F.broadcast(tracked), "series", "left_semi")
-    b = stats.bucket_stats(hist, seconds).withColumn("avg", F.col("sum_value") / F.col("n"))
-    w = Window.partitionBy("series").orderBy(F.col("bucket").desc())
-    recent = b.withColumn("k", F.row_number().over(w)).where(F.col("k") <= history_buckets)
-    fit = (recent.groupBy("series")
-           .agg(F.max("bucket").alias("last_bucket"), F.count(F.lit(1)).alias("buckets_used"),
-                F.regr_slope("avg", F.col("bucket").cast("double")).alias("slope"),
-                F.regr_intercept("avg", F.col("bucket").cast("double")).alias("intercept"),
-                F.avg("avg").alias("mean_avg"),
-                F.avg(F.col("max_value") - F.col("avg")).alias("up"),
-                F.avg(F.col("avg") - F.col("min_value")).alias("down")))
-    nxt = F.col("last_bucket") + 1
-    pred = F.coalesce(F.col("intercept") + F.col("slope") * nxt.cast("double"), F.col("mean_avg"))
-    out = fit.select("series", "last_bucket", nxt.alias("forecast_bucket"), "buckets_used",
-                     pred.alias("forecast_avg"), (pred + F.col("up")).alias("forecast_max"),
-                     (pred - F.col("down")).alias("forecast_min"))
-    return out.select("*", ((F.col("forecast_max") - F.col("forecast_min")) > settings.RANGE_THRESHOLD).alias("range_alert_expected"),
-                      (F.col("forecast_avg") < settings.LOW_AVG_THRESHOLD).alias("low_avg_alert_expected"))
+    both = both.join(cfg.select("series").distinct(), "series", "left_semi").groupBy("series", "ts").agg(F.max("value").alias("value"))
+    b = stats.bucket_stats(both, seconds)
+    if now is not None:
+        b = b.where(F.col("bucket") <= now)
+    last = b.groupBy("series").agg(F.max("bucket").alias("last_bucket"))
+    b = b.join(last, "series").withColumn("x", (F.col("bucket") - F.col("last_bucket") - 1).cast("double"))
+    w, x, y = F.pow(F.lit(0.5), -F.col("x") / half_life), F.col("x"), F.try_divide(F.col("sum_value"), F.col("n"))
+    fit = b.where(y.isNotNull()).groupBy("series", "last_bucket").agg(
+        F.count(F.lit(1)).alias("buckets_used"), F.sum(w).alias("w"), F.sum(w * x).alias("wx"), F.sum(w * x * x).alias("wxx"),
+        F.sum(w * y).alias("wy"), F.sum(w * x * y).alias("wxy"), (F.sum(w * (F.col("max_value") - y)) / F.sum(w)).alias("up"),
+        (F.sum(w * (y - F.col("min_value"))) / F.sum(w)).alias("down"))
+    slope = F.coalesce(F.try_divide(F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy"),
+                                    F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")), F.lit(0.0))
+    fit = fit.withColumn("slope", slope).withColumn("next", F.try_divide(F.col("wy") - F.col("slope") * F.col("wx"), F.col("w")))
+    # a window of N buckets reaches N - 1 buckets back from the next one
+    back = F.col("slope") * (F.col("window_size") - 1)
+    out = cfg.join(fit, "series", "left").select(
+        "line_no", "series", "window_size", "rule", "last_bucket", (F.col("last_bucket") + 1).alias("forecast_bucket"), "buckets_used",
+        (F.col("next") - back / 2).alias("forecast_avg"),
+        (F.col("next") + F.col("up") + F.greatest(-back, F.lit(0.0))).alias("forecast_max"),
+        (F.col("next") - F.col("down") - F.greatest(back, F.lit(0.0))).alias("forecast_min"))
+    return out.withColumn("alert_expected", F.when(
+        F.col("rule").isin("range", "seriesA_alert"), F.col("forecast_max") - F.col("forecast_min") > settings.RANGE_THRESHOLD).when(
+        F.col("rule").isin("low_avg", "seriesB_alert"), F.col("forecast_avg") < settings.LOW_AVG_THRESHOLD))
