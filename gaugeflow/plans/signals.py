@@ -85,11 +85,13 @@ FEATURES = ["abs_corr", "resid_lag1", "lag1", "turn_rate", "smooth_turn_rate", "
 
 
 def shape_by_rule():
-    """Shape from scale-free features alone: what a file looks like before any label is known."""
-    return (F.when((F.col("cv") < 0.01) | (F.col("distinct_ratio") * F.col("n") < 1.5), "constant")
-            .when((F.col("abs_corr") > 0.85), "trend")
-            .when((F.col("resid_lag1") > 0.6) | (F.col("smooth_turn_rate") < 0.2), "periodic")
-            .otherwise("random"))
+    """Shape from scale-free features alone: what a file looks like before any label is known.
+
+    Noise that is small against the level it moves around counts as constant.
+    """
+    return (F.when(F.col("abs_corr") > 0.85, "trend")
+            .when((F.col("resid_lag1") > 0.6) & (F.col("cv") > 0.01), "periodic")
+            .when(F.col("cv") < 0.15, "constant").otherwise("random"))
 
 
 def series_shape_classifier(spark: SparkSession, data_dir: str, folds: int = 5, min_readings: int = 5,
