@@ -234,7 +234,7 @@ def score(docs: DataFrame, learn: str = "true") -> DataFrame:
     keys, values = often["hash"].to_numpy(), often[["known", "base", "score"]].to_numpy(float)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 300) for b in batches for i in range(0, b.num_rows, 300)):
             ids, hashes, times, sums = [], [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = tokens(text.as_py())
