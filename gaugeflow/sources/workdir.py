@@ -9,6 +9,7 @@ restarted driver see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,14 +19,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Taken from ``spark.checkpoint.dir`` or the SparkContext's checkpoint
-    directory.  There is no default: a folder that isn't shared would lose
-    rows on a cluster.
+    directory.  In local mode, where driver and executor are one process, it
+    defaults to a new temporary folder; on a cluster there is no default, as a
+    folder that isn't shared would lose rows.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         root = getter() if getter else None
     if not root:
+        if spark.sparkContext.master.split("[")[0] == "local":
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
+            return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return str(root).rstrip("/")
 
