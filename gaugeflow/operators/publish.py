@@ -17,19 +17,18 @@ from gaugeflow.functions.codec import encode_message
 def to_records(readings: DataFrame, topic: str, num_partitions: int, order: list[str]) -> DataFrame:
     """Kafka record rows for ``readings``: key, value, topic, partition and per-partition offsets.
 
-    Rows are shuffled once by target partition and sorted by ``order``
-    inside it; offsets count up in that order within each partition.  The
-    per-series order needs one writer per topic partition, as in Kafka
-    itself.
+    Rows are shuffled once into ranges of target partition and ``order``, so a
+    busy partition is spread over many tasks; offsets grow in that order
+    within each partition, with gaps between tasks.
     """
     key = F.encode(F.col("series"), "UTF-8")
     target = F.pmod(F.xxhash64(key), F.lit(num_partitions)).cast("int")
     rec = readings.select(key.alias("key"), encode_message("series", "ts", "value").alias("value"),
                           F.lit(topic).alias("topic"), target.alias("partition"),
                           *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    ordered = (rec.repartition(num_partitions, "partition")
-               .sortWithinPartitions("partition", *[f"_o{i}" for i in range(len(order))]))
-    # Ids grow within each task; a topic partition lives in exactly one task.
+    place = ["partition", *[f"_o{i}" for i in range(len(order))]]
+    ordered = rec.repartitionByRange(*place).sortWithinPartitions(*place)
+    # Ids grow within each task and from one range to the next.
     return ordered.select("key", "value", "topic", "partition",
                           F.monotonically_increasing_id().alias("offset"),
                           F.current_timestamp().alias("timestamp"))
@@ -41,6 +40,10 @@ def write_records_folder(records: DataFrame, path: str) -> None:
 
 
 def write_records_kafka(records: DataFrame, bootstrap_servers: str) -> None:
-    """Write records to Kafka (needs the spark-sql-kafka connector); ``topic`` comes from each row."""
-    (records.select("key", "value", "topic", "partition")
+    """Write records to Kafka (needs the spark-sql-kafka connector); ``topic`` comes from each row.
+
+    The broker numbers records as they come, so each topic partition has one
+    task that sends its records in offset order.
+    """
+    (records.repartition("partition").sortWithinPartitions("partition", "offset").select("key", "value", "topic", "partition")
      .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())

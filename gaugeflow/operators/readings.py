@@ -18,18 +18,18 @@ READING_COLUMNS = ["topic", "partition", "offset", "series", "ts", "value", "arr
 REJECT_COLUMNS = ["topic", "partition", "offset", "raw", "arrival_ts", "reason"]
 
 
-def decode_all(records: DataFrame) -> DataFrame:
+def decode_all(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record with its decode outcome: reading columns, ``raw`` bytes and ``reason``.
 
     ``reason`` is null for records that decode.  One JSON parse per record
     serves both outputs; split with :func:`readings_of` and
     :func:`rejects_of`, caching or persisting in between when both are
-    written from one pass.
+    written from one pass.  Record columns named in ``keep`` are carried along.
     """
     d = decode_columns(records.select("topic", "partition", "offset", F.col("value").alias("raw"),
-                                      F.col("timestamp").alias("arrival_ts")), value="raw")
+                                      F.col("timestamp").alias("arrival_ts"), *keep), value="raw")
     return d.select("topic", "partition", "offset", "series", "ts",
-                    F.col("decoded_value").alias("value"), "arrival_ts", "raw", "reason")
+                    F.col("decoded_value").alias("value"), "arrival_ts", "raw", "reason", *keep)
 
 
 def _split(decoded: DataFrame, keep, columns: list[str]) -> DataFrame:
@@ -40,9 +40,9 @@ def _split(decoded: DataFrame, keep, columns: list[str]) -> DataFrame:
     return decoded.select(F.inline(F.when(keep, F.array(row))))
 
 
-def readings_of(decoded: DataFrame) -> DataFrame:
-    """The decoded readings among :func:`decode_all` rows."""
-    return _split(decoded, F.col("reason").isNull(), READING_COLUMNS)
+def readings_of(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The decoded readings among :func:`decode_all` rows, with the columns in ``keep``."""
+    return _split(decoded, F.col("reason").isNull(), [*READING_COLUMNS, *keep])
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
     return _split(decoded, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
-def decode_readings(records: DataFrame) -> DataFrame:
+def decode_readings(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings of the records that decode (resent payloads stay separate rows)."""
-    return readings_of(decode_all(records))
+    return readings_of(decode_all(records, keep), keep)
 
 
 def reject_report(records: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def store_compaction(spark: SparkSession, data_dir: str, store_root: str | None
 
 def _merge_and_write(spark: SparkSession, data_dir: str, newer: DataFrame, order: list[str],
                      store_root: str | None) -> DataFrame:
-    merged = merge_latest(inputs.store_latest(spark, data_dir), newer, order)
+    merged = merge_latest(read_table(spark, data_dir, "stored_readings"), newer, order)
     store = ReadingStore(spark, store_root or new_work_dir(spark, "store"))
     store.replace(merged)
     return store.read()
@@ -178,17 +178,13 @@ def capture_to_store(spark: SparkSession, data_dir: str, store_root: str | None
                      quarantine_dir: str | None = None) -> DataFrame:
     """Decode the topic dump, quarantine bad records, and upsert readings into the store.
 
-    The records are decoded once and persisted for the two outputs (the
-    quarantine and the store merge).
+    The topic is decoded for each of the two outputs: reading it twice costs
+    less than keeping all of it on the executors in between.
     """
-    decoded = rd.decode_all(inputs.records(spark, data_dir)).persist()
-    try:
-        quarantine = quarantine_dir or new_work_dir(spark, "quarantine")
-        rd.rejects_of(decoded).write.mode("overwrite").parquet(quarantine)
-        return _merge_and_write(spark, data_dir, rd.readings_of(decoded),
-                                ["arrival_ts", "topic", "partition", "offset"], store_root)
-    finally:
-        decoded.unpersist()
+    rd.reject_report(inputs.records(spark, data_dir)).write.mode("overwrite").parquet(
+        quarantine_dir or new_work_dir(spark, "quarantine"))
+    return _merge_and_write(spark, data_dir, inputs.readings(spark, data_dir),
+                            ["arrival_ts", "topic", "partition", "offset"], store_root)
 
 
 def load_series_files_to_store(spark: SparkSession, data_dir: str, store_root: str | None = None,
@@ -210,7 +206,7 @@ def latest_values(spark: SparkSession, data_dir: str, as_of: datetime | None = N
         as_of = records.agg(F.max("timestamp")).first()[0]
     if as_of is None:
         return spark.createDataFrame([], "series STRING, last_ts TIMESTAMP, last_value BIGINT")
-    merged = merge_latest(inputs.store_latest(spark, data_dir).where(F.col("ts") <= F.lit(as_of)),
+    merged = merge_latest(read_table(spark, data_dir, "stored_readings").where(F.col("ts") <= F.lit(as_of)),
                           inputs.readings(spark, data_dir).where(F.col("ts") <= F.lit(as_of)),
                           ["arrival_ts", "topic", "partition", "offset"])
     return stats.latest_per_series(merged, []).select("series", "last_ts", "last_value")

@@ -11,6 +11,7 @@ from gaugeflow.operators.publish import to_records, write_records_folder
 from gaugeflow.plans import inputs
 from gaugeflow.sources import series_files, topic, window_config
 from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.topic import RECORD_SCHEMA
 from gaugeflow.sources.workdir import new_work_dir
 
 
@@ -72,11 +73,8 @@ def _publish(spark: SparkSession, readings: DataFrame, order: list[str], topic_n
              num_partitions: int, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "published")
     write_records_folder(to_records(readings, topic_name, num_partitions, order), out_dir)
-    back = spark.read.parquet(out_dir)
-    decoded = rd.decode_readings(back.withColumnRenamed("partition", "partition"))
-    keys = back.select("topic", "partition", "offset", "key")
-    return (decoded.join(keys, ["topic", "partition", "offset"])
-            .select("key", "topic", "partition", "series", "ts", "value"))
+    decoded = rd.decode_readings(spark.read.schema(RECORD_SCHEMA).parquet(out_dir), keep=("key",))
+    return decoded.select("key", "topic", "partition", "series", "ts", "value")
 
 
 def publish_readings(spark: SparkSession, data_dir: str, topic_name: str = settings.DEFAULT_REPLAY_TOPIC,

@@ -70,7 +70,7 @@ def sort_for_layout(df: DataFrame) -> DataFrame:
 def merge_latest(older: DataFrame, newer: DataFrame, newer_order: list[str]) -> DataFrame:
     """Upsert ``newer`` readings over ``older`` store rows, one row per (series, ts).
 
-    ``older`` has ``series, ts, value, seq``; every ``newer`` row is a later
+    ``older`` has ``series, ts, value, seq``, raw store rows allowed; every ``newer`` row is a later
     write than every ``older`` row, and among ``newer`` rows the greatest
     ``newer_order`` tuple wins.  Returns ``series, ts, value, seq`` where the
     merged rows from ``newer`` carry ``seq = max(older.seq) + 1``.
@@ -87,9 +87,10 @@ def merge_latest(older: DataFrame, newer: DataFrame, newer_order: list[str]) ->
               .groupBy("series", "ts")
               .agg(F.max_by("value", "o").alias("value"), F.max_by("seq", "o").alias("seq"),
                    F.max("o.tier").alias("tier")))
-    next_seq = older.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).first()[0]
+    # a subquery, which reads that do without the column never run
+    next_seq = older.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).scalar()
     return merged.select("series", "ts", "value",
-                         F.when(F.col("tier") == 1, F.lit(next_seq)).otherwise(F.col("seq")).alias("seq"))
+                         F.when(F.col("tier") == 1, next_seq).otherwise(F.col("seq")).alias("seq"))
 
 
 class ReadingStore:

@@ -68,9 +68,7 @@ def run_topic_stream(records: DataFrame, state_root: str, handlers: list[Handler
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            progress.record(batch_id, df)
-            before = progress.seen(batch_id - 1)
-            after = progress.seen(batch_id)
+            before, after = progress.record(batch_id, df)
             decoded = rd.decode_all(df).persist()
             try:
                 batch = Batch(df.sparkSession, batch_id, df, decoded, before, after, tables)
@@ -115,6 +113,15 @@ def _emit_range(b: Batch, seconds: int, lateness: float) -> tuple[int | None, in
     return (None if prev is None else prev + 1), now
 
 
+def _open_partials(b: Batch, table: str, fresh: DataFrame, keys: list[str], merge: list, since: int | None) -> DataFrame:
+    """This batch's partials merged with those that earlier ones left, from bucket ``since`` (of the last key) on."""
+    earlier = b.tables.version(table, b.batch_id - 1)
+    rows = fresh if earlier is None else fresh.unionByName(earlier)
+    if since is not None:
+        rows = rows.where(F.col(keys[-1]) >= F.lit(since))
+    return b.tables.advance(table, b.batch_id, rows.groupBy(*keys).agg(*merge))
+
+
 def _kept(b: Batch, lateness: float, ahead: float) -> DataFrame:
     return rd.on_time(b.readings(), lateness, ahead)
 
@@ -123,17 +130,12 @@ def bucket_partials(seconds: int = settings.BUCKET_SECONDS, lateness: float = se
                     ahead: float = settings.AHEAD_SECONDS) -> Handler:
     """Per-series bucket partials; each closed bucket's merged row is emitted once to ``bucket_stats``."""
     def handle(b: Batch) -> None:
-        b.tables.write("partials", b.batch_id, stats.bucket_stats(_kept(b, lateness, ahead), seconds))
-        lo, hi = _emit_range(b, seconds, lateness)
-        if hi is None:
-            return
-        parts = b.tables.read("partials", b.batch_id)
-        cond = F.col("bucket") <= F.lit(hi)
-        if lo is not None:
-            cond = cond & (F.col("bucket") >= F.lit(lo))
-        merged = parts.where(cond).groupBy("series", "bucket").agg(*stats.merge_stats())
-        b.tables.write("bucket_stats", b.batch_id, merged.select(
-            "series", "bucket", "max_value", "min_value", "sum_value", F.col("n").cast("long")))
+        closed = b.before.closed_through(seconds, lateness)
+        parts = _open_partials(b, "partials", stats.bucket_stats(_kept(b, lateness, ahead), seconds), ["series", "bucket"],
+                               stats.merge_stats(), None if closed is None else closed + 1)
+        _, hi = _emit_range(b, seconds, lateness)
+        if hi is not None:
+            b.tables.write("bucket_stats", b.batch_id, parts.where(F.col("bucket") <= F.lit(hi)))
     return handle
 
 
@@ -142,16 +144,17 @@ def window_alerts(config: DataFrame, seconds: int = settings.BUCKET_SECONDS,
                   registry: RuleRegistry | None = None) -> Handler:
     """Window rule results of every config row, emitted once per closed bucket to ``alerts``.
 
-    Only tracked series' partials are kept (``alert_partials``); a closed
-    bucket's windows are rebuilt from the partials of every batch so far,
-    restricted to the buckets those windows can reach.
+    Only tracked series' partials are kept (``alert_partials``), and only of
+    buckets that the windows of open buckets can still reach.
     """
     config = config.persist()
     max_n = windows.max_window(config)
 
     def handle(b: Batch) -> None:
         kept = windows.tracked_readings(_kept(b, lateness, ahead), config)
-        b.tables.write("alert_partials", b.batch_id, stats.bucket_stats(kept, seconds))
+        closed = b.before.closed_through(seconds, lateness)
+        parts = _open_partials(b, "alert_partials", stats.bucket_stats(kept, seconds), ["series", "bucket"],
+                               stats.merge_stats(), None if closed is None else closed + 2 - max_n)
         lo, hi = _emit_range(b, seconds, lateness)
         first = b.after.first_bucket(seconds)
         if hi is None or first is None:
@@ -159,10 +162,8 @@ def window_alerts(config: DataFrame, seconds: int = settings.BUCKET_SECONDS,
         lo = first if lo is None else max(lo, first)
         if hi < lo:
             return
-        parts = b.tables.read("alert_partials", b.batch_id)
         near = parts.where(F.col("bucket").between(lo - max_n + 1, hi))
-        merged = near.groupBy("series", "bucket").agg(*stats.merge_stats())
-        b.tables.write("alerts", b.batch_id, windows.window_results(merged, config, lo, hi, registry))
+        b.tables.write("alerts", b.batch_id, windows.window_results(near, config, lo, hi, registry))
     return handle
 
 
@@ -171,31 +172,30 @@ def ingest_counts(seconds: int = settings.BUCKET_SECONDS) -> Handler:
 
     Records arrive in arrival order, so every bucket before the one holding
     the latest arrival is complete.  The running total continues from the
-    last emitted row, which survives restarts in the emitted table itself.
+    rows emitted last, which survive restarts in the emitted table itself.
     """
     width = seconds * MICROS_PER_SECOND
 
     def handle(b: Batch) -> None:
         counts = (b.readings().groupBy(bucket_of("arrival_ts", seconds).alias("bucket"))
                   .agg(F.count(F.lit(1)).alias("n")))
-        b.tables.write("arrival_counts", b.batch_id, counts)
+        parts = _open_partials(b, "arrival_counts", counts, ["bucket"], [F.sum("n").alias("n")],
+                               None if b.before.last_us is None else b.before.last_us // width)
         if b.after.last_us is None:
             return
         hi = b.after.last_us // width - 1
         lo = b.after.first_us // width if b.before.last_us is None else b.before.last_us // width
         if hi < lo:
             return
-        prior = b.tables.read("ingest_counts", b.batch_id - 1)
+        prior = b.tables.version("ingest_counts", b.batch_id - 1)
         carry = 0 if prior is None else (prior.agg(F.max("running_total")).first()[0] or 0)
-        rows = _counts_rows(b.spark, b.tables.read("arrival_counts", b.batch_id), lo, hi, carry)
-        b.tables.write("ingest_counts", b.batch_id, rows)
+        b.tables.write("ingest_counts", b.batch_id, _counts_rows(b.spark, parts, lo, hi, carry))
     return handle
 
 
 def _counts_rows(spark: SparkSession, counts: DataFrame, lo: int, hi: int, carry: int) -> DataFrame:
-    merged = counts.where(F.col("bucket").between(lo, hi)).groupBy("bucket").agg(F.sum("n").alias("n"))
     grid = spark.range(lo, hi + 1).withColumnRenamed("id", "bucket")
-    filled = grid.join(merged, "bucket", "left").select("bucket", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    filled = grid.join(counts, "bucket", "left").select("bucket", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     w = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.withColumn("running_total", (F.sum("n").over(w) + F.lit(carry)).cast("long"))
 
@@ -204,13 +204,13 @@ def ingest_counts_output(spark: SparkSession, state_root: str, seconds: int = se
     """Emitted count rows plus the still-open last arrival bucket."""
     tables = BatchTables(spark, state_root)
     emitted = tables.read("ingest_counts")
-    seen = Progress(tables).seen(max(tables.batches("progress"), default=-1))
+    seen = Progress(tables).seen()
     if seen.last_us is None:
         return spark.createDataFrame([], "bucket BIGINT, n BIGINT, running_total BIGINT")
     last = seen.last_us // (seconds * MICROS_PER_SECOND)
     carry = 0 if emitted is None else (emitted.agg(F.max("running_total")).first()[0] or 0)
     start = last if emitted is not None else seen.first_us // (seconds * MICROS_PER_SECOND)
-    tail = _counts_rows(spark, tables.read("arrival_counts"), start, last, carry)
+    tail = _counts_rows(spark, tables.version("arrival_counts"), start, last, carry)
     return tail if emitted is None else emitted.unionByName(tail)
 
 
@@ -219,18 +219,15 @@ def minute_distinct(lateness: float = settings.LATENESS_SECONDS, ahead: float =
     def handle(b: Batch) -> None:
         kept = _kept(b, lateness, ahead).select(
             floor_div(F.unix_micros("ts"), MICROS_PER_MINUTE).alias("minute"), "series")
-        b.tables.write("minute_sketches", b.batch_id, kept.groupBy("minute").agg(
-            F.count(F.lit(1)).alias("readings"), sketches.distinct_sketch("series").alias("sk")))
-        lo, hi = _emit_range(b, 60, lateness)
+        fresh = kept.groupBy("minute").agg(F.count(F.lit(1)).alias("readings"), sketches.distinct_sketch("series").alias("sk"))
+        closed = b.before.closed_through(60, lateness)
+        parts = _open_partials(b, "minute_sketches", fresh, ["minute"],
+                               [F.sum("readings").alias("readings"), sketches.merge_sketches("sk").alias("sk")],
+                               None if closed is None else closed + 1)
+        _, hi = _emit_range(b, 60, lateness)
         if hi is None:
             return
-        parts = b.tables.read("minute_sketches", b.batch_id)
-        cond = F.col("minute") <= F.lit(hi)
-        if lo is not None:
-            cond = cond & (F.col("minute") >= F.lit(lo))
-        merged = (parts.where(cond).groupBy("minute")
-                  .agg(F.sum("readings").alias("readings"), sketches.merge_sketches("sk").alias("sk")))
-        b.tables.write("distinct", b.batch_id, merged.select(
+        b.tables.write("distinct", b.batch_id, parts.where(F.col("minute") <= F.lit(hi)).select(
             F.timestamp_micros(F.col("minute") * F.lit(MICROS_PER_MINUTE)).alias("minute_start"),
             F.col("readings").cast("long"), sketches.sketch_estimate(F.col("sk")).alias("distinct_series")))
     return handle
@@ -243,22 +240,19 @@ def latest_values(ahead: float = settings.AHEAD_SECONDS) -> Handler:
     def handle(b: Batch) -> None:
         r = b.readings().where(seconds_between("arrival_ts", "ts") >= F.lit(-float(ahead)))
         fresh = r.groupBy("series").agg(F.max_by(F.struct(*order, "value"), F.struct(*order)).alias("r"))
-        prev_ids = [i for i in b.tables.batches("latest") if i < b.batch_id]
-        if prev_ids:
-            prev = b.spark.read.parquet(b.tables.path("latest", max(prev_ids)))
+        prev = b.tables.version("latest", b.batch_id - 1)
+        if prev is not None:
             fresh = fresh.unionByName(prev).groupBy("series").agg(
                 F.max_by("r", F.struct(*[F.col(f"r.{c}") for c in order])).alias("r"))
-        b.tables.write("latest", b.batch_id, fresh)
+        b.tables.advance("latest", b.batch_id, fresh)
     return handle
 
 
 def latest_values_output(spark: SparkSession, state_root: str) -> DataFrame:
     """The current version of the latest-values table."""
-    tables = BatchTables(spark, state_root)
-    ids = tables.batches("latest")
-    if not ids:
+    t = BatchTables(spark, state_root).version("latest")
+    if t is None:
         return spark.createDataFrame([], "series STRING, last_ts TIMESTAMP, last_value BIGINT")
-    t = spark.read.parquet(tables.path("latest", max(ids)))
     return t.select("series", F.col("r.ts").alias("last_ts"), F.col("r.value").alias("last_value"))
 
 
@@ -284,12 +278,12 @@ def dedup_resends(horizon_seconds: float = 600.0) -> Handler:
     h_us = int(horizon_seconds * MICROS_PER_SECOND)
 
     def handle(b: Batch) -> None:
-        recs = b.decoded.select(F.sha2(F.col("raw"), 256).alias("digest"),
+        # copies of a payload decode alike, so what doesn't decode can't suppress a reading
+        recs = b.decoded.where("reason IS NULL").select(F.sha2(F.col("raw"), 256).alias("digest"),
                                 F.struct(F.unix_micros("arrival_ts").alias("a"), "topic", "partition", "offset").alias("o"))
-        prev_ids = [i for i in b.tables.batches("dedup_state") if i < b.batch_id]
+        state = b.tables.version("dedup_state", b.batch_id - 1)
         groups = recs.groupBy("digest").agg(F.array_sort(F.collect_list("o")).alias("copies"))
-        if prev_ids:
-            state = b.spark.read.parquet(b.tables.path("dedup_state", max(prev_ids)))
+        if state is not None:
             groups = groups.join(state, "digest", "left")
         else:
             groups = groups.withColumn("last_kept", F.lit(None).cast("long"))
@@ -306,9 +300,8 @@ def dedup_resends(horizon_seconds: float = 600.0) -> Handler:
         b.tables.write("dedup", b.batch_id, out)
         horizon = (b.after.last_us or 0) - h_us
         new_state = walked.select("digest", F.col("w.last").alias("last_kept"))
-        if prev_ids:
-            old = b.spark.read.parquet(b.tables.path("dedup_state", max(prev_ids)))
-            new_state = old.join(new_state.select("digest"), "digest", "left_anti").unionByName(new_state)
-        b.tables.write("dedup_state", b.batch_id, new_state.where(F.col("last_kept") >= F.lit(horizon)))
+        if state is not None:
+            new_state = state.join(new_state.select("digest"), "digest", "left_anti").unionByName(new_state)
+        b.tables.advance("dedup_state", b.batch_id, new_state.where(F.col("last_kept") >= F.lit(horizon)))
         walked.unpersist()
     return handle

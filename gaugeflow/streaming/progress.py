@@ -1,9 +1,11 @@
 """Per-batch bookkeeping shared by the streaming jobs.
 
 ``BatchTables`` manages folders of per-batch Parquet outputs under a state
-root (``<root>/<table>/batch=<id>``).  ``Progress`` records, per batch, the
-earliest and latest record arrival and the record count, from which a job
-derives the closed-bucket boundary before and after the batch.
+root (``<root>/<table>/batch=<id>``).  A table either gathers the rows of all
+batches, or holds a state of which every batch writes the next version, so a
+trigger reads one folder however long the stream has run.  ``Progress`` keeps
+the arrival span of all records so far that way, from which a job derives the
+closed-bucket boundary before and after the batch.
 """
 
 from __future__ import annotations
@@ -17,12 +19,17 @@ from gaugeflow.functions.timecols import MICROS_PER_SECOND
 from gaugeflow.sources import fs
 
 
+#: Versions of a state table that stay, for retried batches and for those who are reading one.
+KEPT_VERSIONS = 10
+
+
 class BatchTables:
     """Folders of per-batch outputs under one state root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}
 
     def path(self, table: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -35,6 +42,24 @@ class BatchTables:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(table, batch_id))
 
+    def advance(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """Write the version of a state table that follows from this batch, and read it back.
+
+        All but the last KEPT_VERSIONS are removed, if this object wrote them.
+        """
+        self.write(table, batch_id, df)
+        written = self._written.setdefault(table, [])
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > KEPT_VERSIONS:
+            fs.delete_own(self.spark, self.path(table, written.pop(0)))
+        return self.spark.read.schema(df.schema).parquet(self.path(table, batch_id))
+
+    def version(self, table: str, upto: int | None = None) -> DataFrame | None:
+        """The newest version of a state table (or the newest up to batch ``upto``); None before the first."""
+        ids = [b for b in self.batches(table) if upto is None or b <= upto]
+        return self.spark.read.parquet(self.path(table, ids[-1])) if ids else None
+
     def batches(self, table: str) -> list[int]:
         names = fs.list_names(self.spark, self.path(table))
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
@@ -70,19 +95,22 @@ class Seen:
 
 
 class Progress:
-    """Arrival span per batch, kept in the ``progress`` table of a state root."""
+    """Arrival span of all records so far, kept in the ``progress`` table of a state root."""
 
     def __init__(self, tables: BatchTables):
         self.tables = tables
 
-    def record(self, batch_id: int, records: DataFrame, clock: str = "timestamp") -> None:
-        span = records.agg(F.min(F.unix_micros(clock)).alias("first_us"), F.max(F.unix_micros(clock)).alias("last_us"),
-                           F.count(F.lit(1)).alias("records"))
-        self.tables.write("progress", batch_id, span.coalesce(1))
-
-    def seen(self, upto: int) -> Seen:
-        df = self.tables.read("progress", upto)
-        if df is None:
-            return Seen(None, None)
-        row = df.agg(F.min("first_us"), F.max("last_us")).first()
-        return Seen(row[0], row[1])
+    def record(self, batch_id: int, records: DataFrame, clock: str = "timestamp") -> tuple[Seen, Seen]:
+        """Add a batch's records; returns what was seen before and after it."""
+        before = self.seen(batch_id - 1)
+        spans = [records.agg(F.min(F.unix_micros(clock)), F.max(F.unix_micros(clock))).first(), (before.first_us, before.last_us)]
+        after = Seen(min((s[0] for s in spans if s[0] is not None), default=None),
+                     max((s[1] for s in spans if s[1] is not None), default=None))
+        self.tables.advance("progress", batch_id, self.tables.spark.createDataFrame(
+            [(after.first_us, after.last_us)], "first_us BIGINT, last_us BIGINT"))
+        return before, after
+
+    def seen(self, upto: int | None = None) -> Seen:
+        """What was seen up to a batch, or until now."""
+        df = self.tables.version("progress", upto)
+        return Seen(None, None) if df is None else Seen(*df.first())
