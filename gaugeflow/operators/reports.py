@@ -28,6 +28,21 @@ def alert_episodes(results: DataFrame) -> DataFrame:
                     (F.col("last_bucket") - F.col("first_bucket") + 1).alias("buckets"), "peak_range", "low_avg"))
 
 
+def alert_notifications(results: DataFrame, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
+    """One row per run of consecutive buckets of a config row that alert or lack data, with its first and last message.
+
+    Only an ``ok`` bucket ends a run, so a window that alerts and then falls
+    silent is notified once.
+    """
+    w = Window.partitionBy("line_no").orderBy("bucket")
+    runs = (results.where(F.col("status") != "ok").withColumn("run", F.col("bucket") - F.row_number().over(w))
+            .groupBy("line_no", "series", "window_size", "rule", "run")
+            .agg(F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket"),
+                 F.min_by("message", "bucket").alias("first_message"), F.max_by("message", "bucket").alias("last_message")))
+    return runs.select("line_no", "series", "window_size", "rule", "first_bucket", "last_bucket",
+                       bucket_start("first_bucket", seconds).alias("started_at"), "first_message", "last_message")
+
+
 def status_changes(results: DataFrame) -> DataFrame:
     """Rows where a config row's status differs from its previous bucket (first bucket included)."""
     w = Window.partitionBy("line_no").orderBy("bucket")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gaugeflow import settings
 from gaugeflow.functions.timecols import bucket_of, floor_div
 from gaugeflow.operators import reports, stats, windows
-from gaugeflow.sources.workdir import new_work_dir
 from gaugeflow.operators.rules import RuleRegistry, max_above_rule
 from gaugeflow.plans import inputs
+from gaugeflow.sources.workdir import new_work_dir
 
 
 def bucket_stats(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
@@ -72,6 +72,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_episodes(monitor_alerts(spark, data_dir))
 
 
+def alert_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One notification per episode of alerts or silence of a config row, written as a table."""
+    path = out_dir or new_work_dir(spark, "notifications")
+    found = reports.alert_notifications(monitor_alerts(spark, data_dir))
+    found.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes of each config row between consecutive buckets."""
     return reports.status_changes(monitor_alerts(spark, data_dir))

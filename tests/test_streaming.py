@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import stats, windows
+from gaugeflow.sources.series_files import stream_series_file_lines
+from gaugeflow.sources.store import ReadingStore
 from gaugeflow.sources.topic import stream_topic_archive
-from gaugeflow.streaming import jobs
-from gaugeflow.streaming.progress import BatchTables
+from gaugeflow.streaming import jobs, progress
+from gaugeflow.streaming.files import run_series_file_stream
+from gaugeflow.streaming.progress import BatchTables, Progress
 from tests.helpers import T0, config_df, ts
 
 SCHEMA = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -80,3 +83,38 @@ def test_stream_alerts_equal_batch_across_restart(spark, scratch):
     counts = jobs.ingest_counts_output(spark, state).orderBy("bucket").collect()
     assert counts[-1].running_total == len(recs) - 1
     assert sum(r.n for r in counts) == len(recs) - 1
+
+
+def test_state_holds_only_what_open_buckets_need(spark, scratch, monkeypatch):
+    monkeypatch.setattr(progress, "KEPT_VERSIONS", 2)
+    recs = make_records()
+    src, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    write_files(spark, scratch, recs, 0, len(recs), 0)
+    jobs.run_topic_stream(stream_topic_archive(spark, src, max_files_per_trigger=5), state,
+                          [jobs.bucket_partials()]).awaitTermination()
+    tables = BatchTables(spark, state)
+    assert len(tables.batches("partials")) == len(tables.batches("progress")) == 2
+    before_last = Progress(tables).seen(tables.batches("progress")[-2])
+    assert tables.version("partials").agg(F.min("bucket")).first()[0] > before_last.closed_through(30, 60)
+    kept = rd.on_time(rd.decode_readings(spark.createDataFrame(recs, SCHEMA)))
+    closed = Progress(tables).seen().closed_through(30, 60)
+    expected = stats.bucket_stats(kept).where(F.col("bucket") <= closed)
+    assert sorted(map(tuple, tables.read("bucket_stats").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_series_files_load_once_as_they_land(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    store = ReadingStore(spark, os.path.join(scratch, "store"), log_order=ReadingStore.FILE_ORDER)
+
+    def land(name, text):
+        os.makedirs(os.path.dirname(os.path.join(landing, name)), exist_ok=True)
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write(text)
+        run_series_file_stream(stream_series_file_lines(spark, landing), store, state).awaitTermination()
+
+    land("2026-01-01/a.data", "message_count 2\n100, 1\n101 2\nn/a\n")
+    land("2026-01-02/a.data", "101, 5\n")
+    land("2026-01-02/empty.data", "")
+    assert sorted((r.series, r.s, r.value) for r in store.read().select("series", F.unix_seconds("ts").alias("s"), "value").collect()) == [
+        ("a", 100, 1), ("a", 101, 5)]
+    assert store.log().count() == 3
