@@ -9,7 +9,10 @@ that are gated by which of the longer contexts are known.  Weights are learned
 online while the corpus's words stream by: each block is predicted first, then
 the weights move towards what would have predicted it best.
 
-At last a word's own share of the corpus refines its spelled probability.
+A word's own share of the corpus then refines its spelled probability.  Shares
+differ by language and subject, so frequent words also have one for the text
+after each of a few very common words.  All of these predict a document side by
+side, and with every token the weights move to those that predict it well.
 
 Contexts begin with the word, so equal words have equal probabilities.  Each
 different word of the corpus is spelled once, however often it occurs.
@@ -46,6 +49,10 @@ SCALE = 14.0
 START = np.array([[1.0, 0.5, 0.5], [0.35, 0.75, 0.5], [0.15, 0.35, 0.65]])
 #: A word found in one of this many tokens or more is frequent; there can be no more such words than that.
 FREQUENT = 200_000
+#: Very common words after which the frequent words have shares of their own.
+GUIDES = 16
+#: Tokens that a word's overall share counts for beside its share after a guide.
+TRUST = 1000
 END = b""
 
 
@@ -198,6 +205,48 @@ def train(words: DataFrame) -> WordModel:
     return model
 
 
+def look_up(words: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes and their places in the sorted ``keys``, -1 for a word that isn't there."""
+    word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    if not len(keys):
+        return word, np.full(len(word), -1)
+    at = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
+    return word, np.where(keys[at] == word, at, -1)
+
+
+def guided_shares(docs: DataFrame, keys: np.ndarray, n: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """Common logarithms of the frequent words' shares after each guide, and before the first one (words by guides).
+
+    ``keys``, ``n`` and ``overall`` are the frequent words' hashes, counts and
+    logarithms of their overall shares, which add up to as much as the shares
+    after a guide.  Each task counts in one array of fixed size.
+    """
+    guide = np.full(len(keys) + 1, -1)
+    common = np.argsort(-n, kind="stable")[:GUIDES]
+    guide[common] = np.arange(len(common))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((GUIDES + 1) * len(keys), np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                at = look_up(tokens(text.as_py()), keys)[1]
+                own = guide[at]
+                last = np.r_[-1, np.maximum.accumulate(np.where(own >= 0, np.arange(len(own)), -1))[:-1]]
+                after = np.where(last >= 0, own[last], GUIDES)
+                np.add.at(found, (at * (GUIDES + 1) + after)[at >= 0], 1)
+        used = np.flatnonzero(found)
+        for i in range(0, len(used), 100_000):
+            part = used[i:i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(found[part])], ["slot", "n"])
+
+    counted = docs.select("text").mapInArrow(follow, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros((GUIDES + 1) * len(keys))
+    counts[counted["slot"]] = counted["n"]
+    counts, share = counts.reshape(-1, GUIDES + 1), 10.0 ** overall[:, None]
+    whole = share.sum()
+    return np.log10((counts * whole + TRUST * share) / (counts.sum(0) + TRUST)).astype(np.float32)
+
+
 def score(docs: DataFrame, learn: str = "true") -> DataFrame:
     """Log probabilities of whole texts: one row for each doc_id.
 
@@ -205,8 +254,8 @@ def score(docs: DataFrame, learn: str = "true") -> DataFrame:
     learn from.  Returns doc_id, n_tokens, n_known (tokens that were learned),
     train_tokens, base_score (of single words, each counted once more than
     found), score (of the model), both common logarithms.
-    Null texts count as empty and consist of the end.  Rows that share an id
-    are scored as one document.
+    Null texts count as empty and consist of the end.  The values of rows that
+    share an id are added up.
     """
     found = settle(vocabulary(docs, learn), "words")
     total, different = found.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -231,22 +280,24 @@ def score(docs: DataFrame, learn: str = "true") -> DataFrame:
                                 refined(spelled("word")).alias("score"), "n"), "words")
     # at most FREQUENT words, which each task keeps; the others are joined
     often = known.where(F.col("n") >= max(total / FREQUENT, 1)).orderBy("hash").toPandas()
-    keys, values = often["hash"].to_numpy(), often[["known", "base", "score"]].to_numpy(float)
+    keys, values = often["hash"].to_numpy(), often[["known", "base"]].to_numpy(float)
+    shares = guided_shares(docs.where(learn), keys, often["n"].to_numpy(), often["score"].to_numpy(float))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 300) for b in batches for i in range(0, b.num_rows, 300)):
             ids, hashes, times, sums = [], [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = tokens(text.as_py())
-                word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-                at = np.minimum(np.searchsorted(keys, word), max(len(keys) - 1, 0))
-                here = keys[at] == word if len(keys) else np.zeros(len(word), bool)
-                rare, n = np.unique(word[~here], return_counts=True)
+                word, at = look_up(words, keys)
+                often, n = np.unique(at[at >= 0], return_counts=True)
+                # weights that follow each guide's success token by token give the mean of the guides' probabilities
+                guided = np.logaddexp.reduce(n @ shares[often] * np.log(10)) / np.log(10) - np.log10(GUIDES + 1)
+                rare, times_rare = np.unique(word[at < 0], return_counts=True)
                 # the document's own row has the sums over frequent words, under a key of its own
                 ids += [doc] * (len(rare) + 1)
                 hashes += [np.array([xxhash.xxh3_64_intdigest(str(doc))], np.uint64).view(np.int64), rare]
-                times += [np.zeros(1, int), n]
-                sums += [np.r_[len(words), values[at[here]].sum(0)][None], np.zeros((len(rare), 4))]
+                times += [np.zeros(1, int), times_rare]
+                sums += [np.r_[len(words), n @ values[often], guided][None], np.zeros((len(rare), 4))]
             flat = np.concatenate([*sums, np.zeros((0, 4))])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(np.concatenate([*hashes, np.empty(0, int)])),
@@ -254,7 +305,7 @@ def score(docs: DataFrame, learn: str = "true") -> DataFrame:
                 ["doc_id", "hash", "times", "tokens", "known0", "base0", "score0"])
 
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        look_up, "doc_id long, hash long, times int, tokens double, known0 double, base0 double, score0 double")
+        add_up, "doc_id long, hash long, times int, tokens double, known0 double, base0 double, score0 double")
     whole = lambda c: F.sum(F.col(f"{c}0") + F.col("times") * F.coalesce(c, F.lit(0))).alias(c)
     return parts.join(known.drop("n"), "hash", "left").groupBy("doc_id").agg(
         F.sum("tokens").cast("long").alias("n_tokens"), whole("known"), whole("base"), whole("score")).select(

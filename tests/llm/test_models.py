@@ -104,5 +104,15 @@ def test_spelled_probabilities_of_all_short_words_stay_under_one(spark):
     assert p[short.index(b"ab")] > p[short.index(b"cc")]
 
 
+def test_likelihood_follows_the_language_of_a_text(spark):
+    rng = random.Random(4)
+    made_up = [["".join(rng.choices(letters, k=5)) for _ in range(300)] for letters in ("abcdefgh", "mnopqrst", "stuvwxyz")]
+    texts = [" ".join(x for _ in range(60) for x in (f"the{i % 3}", rng.choice(made_up[i % 3]))) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    unseen = mixture.score(docs, "doc_id < 500").where("doc_id >= 500").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    # which of three languages it is says half a digit about every word
+    assert unseen[0] > unseen[1] + 0.3 * unseen[2]
+
+
 def test_likelihood_of_an_empty_table(spark):
     assert mixture.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
