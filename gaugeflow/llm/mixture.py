@@ -24,6 +24,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ CONTEXTS = ((2, 12), (3, 15), (5, 15))
 OFFSETS = np.cumsum([0] + [256 << bits for _, bits in CONTEXTS])
 SLOTS = int(OFFSETS[-1])
 PACK = 20
-#: Tasks that learn from the words, whatever the corpus's size; each returns counts for at most SLOTS contexts.
+#: Tasks that learn from the words, whatever the corpus's size; each returns at most SLOTS counts.
 LEARNERS = 24
 #: Words looked at together.
 BATCH = 5_000
@@ -164,19 +165,24 @@ def train(words: DataFrame) -> WordModel:
     """Learn the model from the counted words of ``vocabulary``, all of them."""
     words = words.where("n > 0").select("word", "n").repartition(LEARNERS)
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            listed, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            data, word, slots = spelling(listed)
-            for s in slots:
-                np.add.at(total, s + data, n[word])
-        at = np.flatnonzero(total)
-        for i in range(0, len(at), 100_000):
-            part = at[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(total[part])], ["slot", "n"])
-
-    counts = settle(words.mapInArrow(follow, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")), "contexts")
+    def follow(context: int) -> DataFrame:
+        """How often each byte followed in one predictor's contexts, which bounds what a task holds to that table."""
+        start, end = OFFSETS[context:context + 2]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(end - start, np.int64)
+            for batch in batches:
+                data, word, slots = spelling(batch.column("word").to_pylist())
+                np.add.at(total, slots[context] - start + data, batch.column("n").to_numpy()[word])
+            at = np.flatnonzero(total)
+            for i in range(0, len(at), 100_000):
+                part = at[i:i + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(part + start, pa.int32()), pa.array(total[part])], ["slot", "n"])
+
+        return words.mapInArrow(count, "slot int, n long")
+
+    followed = reduce(DataFrame.union, map(follow, range(len(CONTEXTS))))
+    counts = settle(followed.groupBy("slot").agg(F.sum("n").alias("n")), "contexts")
     used = counts.where(F.col("slot") < int(OFFSETS[1])).groupBy((F.col("slot") % 256).alias("byte")).agg(F.sum("n").alias("n")).toPandas()
     tree = huffman(np.bincount(used["byte"], used["n"], 256))
 
