@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.work import given, settle
 
-RADIUS = 15
+#: Of windows with a similarity of just 0.8, one in a thousand differs from its item in more bits.
+RADIUS = 19
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 

@@ -116,6 +116,17 @@ def test_benchmark_items_are_found_in_longer_texts(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 6]
 
 
+def test_an_edited_item_is_found_though_its_fingerprint_is_far(spark):
+    item = words(random.Random(36), 49, 5000).split()
+    edited = [*item[:-5], "changed", *item[-4:]]
+    frame = lambda w, names: spark.createDataFrame([(1, " ".join(w))], names)
+    bits = lambda w: frame(w, "id long, text string").select(
+        decontaminate.simhash(decontaminate.shingles(decontaminate.words(F.col("text")), 5))).first()[0]
+    assert ((bits(item) ^ bits(edited)) % 2**64).bit_count() == 16
+    found = decontaminate.find_items(frame(edited, "doc_id long, text string"), frame(item, "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 1, 0.8)]
+
+
 def test_close_fingerprints_lose_none_within_the_radius(spark):
     rng = random.Random(8)
     items = [rng.getrandbits(63) for _ in range(5)]
