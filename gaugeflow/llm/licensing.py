@@ -1,6 +1,6 @@
 """Find licences by digest: texts that are a known licence or notice once trivial differences are gone.
 
-Case, punctuation, copyright lines and equivalent spellings don't change a
+Case, punctuation, copyright statements and equivalent spellings don't change a
 licence.  A canonical form leaves them out, and its digest is looked up among
 the digests of known texts, for a whole document and for each of its lines.
 """
@@ -12,6 +12,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.work import given
+
 #: Short notices that stand for a licence, as written in source files and page footers.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
@@ -21,6 +23,13 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
 }
+#: The start of a copyright statement: the word or the mark, before a year or a holder.  "(c)" can also count items of a list.
+STATEMENT = (r"(?:(?:\((?i:c)\)\s*)?(?i:copyright)[ \t]*(?:\((?i:c)\)|©|(?i:by)\b|[<\[{(]?(?:\d{4}|(?i:year|yyyy))"
+             r"|(?!(?i:notice|licen[cs]e|holder|owner|law|statement|and|or)s?\b)\p{Lu}\p{Ll})"
+             r"|©|\((?i:c)\)[ \t]*(?:[<\[{]?(?:\d{4}|(?i:year|yyyy))|\p{Lu}\p{Ll}+[ \t]+\p{Lu}\p{Ll}))")
+#: Its end: that of the line, words that license something, or a full stop that doesn't belong to an initial or a company.
+STATEMENT_END = (r"(?=$|\b(?i:licen[cs]ed|released|distributed)[ \t]+(?i:under)\b"
+                 r"|(?<!\b\p{L}|\b[JDS]r|\bSt|\bCo)\.[ \t]+(?!Ltd|Inc|LLC)\p{Lu})")
 #: Spellings that count as the same word, in canonical form on the right.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -30,17 +39,23 @@ SPELLINGS = {
 }
 
 
-def canonical(text: Column) -> Column:
-    """Lower case words with single spaces between them, without copyright lines and in one spelling."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©|all rights reserved).*$", " ")
-    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def plain(text: Column) -> Column:
+    """Words with single spaces between them, without copyright statements."""
+    rest = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*{STATEMENT}[^\n]*?{STATEMENT_END}", " ")
+    return F.trim(F.regexp_replace(F.lower(rest), r"[^\p{L}\p{N}]+", " "))
+
+
+def spelled(words: Column) -> Column:
+    """Plain words in one spelling, without reserved rights."""
+    words = F.replace(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(" all rights reserved"), F.lit(""))
     for other, usual in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(plain, " +", " "))
+        words = F.replace(words, F.lit(f" {other} "), F.lit(f" {usual} "))
+    return F.trim(words)
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def canonical(text: Column) -> Column:
+    """Lower case words with single spaces between them, without copyright statements and in one spelling."""
+    return spelled(plain(text))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -60,8 +75,9 @@ def scan(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """
     known = (licences.select("licence_id", canonical(licences["text"]).alias("canonical")).where("canonical != ''")
              .select("licence_id", F.sha2("canonical", 256).alias("digest")).distinct())
-    lines = F.split("text", "\n")
     # a text of one line is its own only line
-    parts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
-    found = docs.select("doc_id", F.posexplode(parts).alias("line", "part")).select("doc_id", "line", digest(F.col("part")).alias("digest"))
+    parts = given(F.transform(F.split("text", "\n"), plain), lambda lines: F.when(F.size(lines) > 1, F.concat(
+        F.array(F.array_join(F.filter(lines, lambda line: line != ""), " ")), lines)).otherwise(lines))
+    found = docs.select("doc_id", F.posexplode(parts).alias("line", "part")).where("part != ''").select(
+        "doc_id", "line", F.sha2(spelled(F.col("part")), 256).alias("digest"))
     return found.join(known, "digest").select("doc_id", "line", "licence_id", "digest")

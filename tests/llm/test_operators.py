@@ -169,6 +169,16 @@ def test_licences_are_found_despite_trivial_differences(spark):
     assert {(2, 0, "MIT"), (4, 2, "MIT")} == {x for x in got}
 
 
+def test_only_copyright_statements_are_left_out(spark):
+    # the holders are made up for the test
+    cases = {"copyright notice and this permission notice appear": "copyright notice and this permission notice appear",
+             "(c) 2021 Jane Doe. Licensed under CC BY 4.0": "licensed under cc by 4 0", "© Jane B. Doe, licensed under X": "licensed under x",
+             "(c) You must retain": "c you must retain", "COPYRIGHT HOLDERS BE LIABLE": "copyright holders be liable",
+             "# Copyright 2020 Acme Co. Ltd. All rights reserved.": "", "Copyright Jane Doe\nnext": "next", "Copyright License. Each": "copyright license each"}
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r.text: r.plain for r in rows.select("text", licensing.canonical(F.col("text")).alias("plain")).collect()} == cases
+
+
 def test_sources_reach_their_weights(spark):
     docs = spark.createDataFrame([(i, "x" * 20, "big" if i % 10 else None, 1) for i in range(6000)], "doc_id long, text string, source string, copy int")
     weights = spark.createDataFrame([("big", 1.0), (None, 1.0), ("absent", 5.0)], "source string, weight double")
