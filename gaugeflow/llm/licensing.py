@@ -7,6 +7,7 @@ the digests of known texts, for a whole document and for each of its lines.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,21 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
 }
+#: What may stand above a licence's text.
+TITLES = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License"],
+    "CC-BY-SA-4.0": ["Attribution-ShareAlike 4.0 International", "Creative Commons Attribution-ShareAlike 4.0 International"],
+    "CC0-1.0": ["Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+}
 #: The start of a copyright statement: the word or the mark, before a year or a holder.  "(c)" can also count items of a list.
 STATEMENT = (r"(?:(?:\((?i:c)\)\s*)?(?i:copyright)[ \t]*(?:\((?i:c)\)|©|(?i:by)\b|[<\[{(]?(?:\d{4}|(?i:year|yyyy))"
              r"|(?!(?i:notice|licen[cs]e|holder|owner|law|statement|and|or)s?\b)\p{Lu}\p{Ll})"
@@ -58,10 +74,20 @@ def canonical(text: Column) -> Column:
     return spelled(plain(text))
 
 
+def usual_forms(licence_id: str, text: str) -> list[str]:
+    """A licence's text with and without its title, what is printed around its terms, and the numbers of its clauses."""
+    end = "END OF TERMS AND CONDITIONS"
+    terms = text.split(end)[0]
+    bodies = [text, terms, terms + end, max(re.split("={60,}", text), key=len)]
+    bodies += [re.sub(r"(?m)^\d\. ", "", b) for b in bodies]
+    return [f"{title}\n{body}" for body in dict.fromkeys(bodies) for title in ("", *TITLES.get(licence_id, []))]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence_id, text) of the licences and notices that come with the library."""
     files = [f for f in resources.files("gaugeflow.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")]
-    rows = [(f.name.removesuffix(".txt"), f.read_text()) for f in sorted(files, key=lambda f: f.name)]
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(files, key=lambda f: f.name)]
+    rows = [(k, form) for k, text in texts for form in usual_forms(k, text)]
     return spark.createDataFrame(rows + [(k, t) for k, texts in NOTICES.items() for t in texts], "licence_id string, text string")
 
 

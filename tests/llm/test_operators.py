@@ -169,6 +169,17 @@ def test_licences_are_found_despite_trivial_differences(spark):
     assert {(2, 0, "MIT"), (4, 2, "MIT")} == {x for x in got}
 
 
+def test_licences_are_found_in_their_usual_form(spark):
+    known = licensing.known_licences(spark)
+    body = {r.licence_id: r.text for r in known.groupBy("licence_id").agg(F.max_by("text", F.length("text")).alias("text")).collect()}
+    full = ["Apache-2.0", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    mit = known.where("licence_id = 'MIT' AND text LIKE '\nPermission%'").first().text
+    # the holders are made up for the test
+    texts = [body[k] for k in full] + ["MIT License\n\nCopyright (c) 2021 Jane B. Doe, Acme Inc. All rights reserved.\n" + mit]
+    found = licensing.scan(table(spark, texts), known).where("line = 0").collect()
+    assert {(r.doc_id, r.licence_id) for r in found} == set(enumerate([*full, "MIT"]))
+
+
 def test_only_copyright_statements_are_left_out(spark):
     # the holders are made up for the test
     cases = {"copyright notice and this permission notice appear": "copyright notice and this permission notice appear",
