@@ -79,6 +79,20 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``component``, which tells groups apart even if they have an id in common."""
+    marked = settle(docs.where("doc_id IS NOT NULL").select("doc_id", fingerprint(docs["text"], shingle).alias("fingerprint")),
+                    "fingerprints")
+    points = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "fingerprints")
+    linked = components(near_pairs(points, distance), "a", "b")
+    group = F.coalesce("component", "fingerprint")
+    points = points.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "smallest", group.alias("component"))
+    smallest = points.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = settle(points.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprints")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """One row for each document: doc_id, fingerprint (long) and component_id, the smallest id linked to it.
 
@@ -88,27 +102,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     id are left out; rows that share an id each get a row, all in components
     of their own texts.
     """
-    marked = settle(docs.where("doc_id IS NOT NULL").select("doc_id", fingerprint(docs["text"], shingle).alias("fingerprint")),
-                    "fingerprints")
-    points = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "fingerprints")
-    linked = components(near_pairs(points, distance), "a", "b")
-    group = F.coalesce("component", "fingerprint")
-    points = points.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "smallest", group.alias("component"))
-    smallest = points.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = settle(points.join(smallest, "component").select("fingerprint", "component_id"), "fingerprints")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return grouped(docs, shingle, distance).drop("component")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
-    Rows without an id can't be compared and stay.  Of rows that repeat the
-    kept id, one stays.
+    Rows without an id can't be compared and stay.  Rows that share an id are
+    told apart by their texts: each group keeps one row of its own.
     """
-    groups = near_duplicates(docs, shingle, distance)
+    groups = grouped(docs, shingle, distance)
     rest = groups.where("doc_id != component_id").select("doc_id")
     repeated = settle(groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
-    kept = docs.join(rest, "doc_id", "left_anti").select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    single = docs.join(rest, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    first = groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), F.col("fingerprint").alias("print"), "component").distinct()
+    rows = docs.join(repeated, "doc_id", "left_semi").select(
+        F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), fingerprint(F.col("text"), shingle).alias("print"))
+    return single.union(rows.join(first, ["id", "print"]).dropDuplicates(["component"]).select("row.*"))

@@ -67,6 +67,14 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    rng = random.Random(11)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, d), (None, a)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (3, d), (None, a)])
+
+
 @pytest.mark.parametrize("distance", [1, 3, 4])
 def test_near_pairs_lose_none_within_the_distance(spark, distance):
     rng = random.Random(distance)
