@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import decontaminate, language, licensing, mixing, mixture, passages, quality, simhash, spotsigs, tokens
+from gaugeflow.llm import decontaminate, language, licensing, mixing, mixture, passages, quality, simhash, spotsigs, tokens, webtext
 from gaugeflow.llm.work import BLANKS, fold
 from gaugeflow.sources.tables import table_path
 
@@ -78,3 +78,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document in bytes and in tokens of the 32,000-piece vocabulary."""
     return tokens.count_tokens(read(spark, data_dir, "documents"), tokens.default_vocabulary())
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, found by weights that the pages with a marked article teach."""
+    return webtext.extract_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
