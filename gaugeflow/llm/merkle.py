@@ -73,6 +73,7 @@ def _height(size: int) -> int:
 
 def numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
     """Add ``place`` (from 0, by ``order``) and ``size`` in each ``tree``, without gathering a tree in one task."""
+    nodes = settle(nodes, "tree")  # finding the ranges reads the nodes once more
     ranged = settle(nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
                     .withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.spark_partition_id()), "tree")
     runs = ranged.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
