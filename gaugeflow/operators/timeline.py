@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import MICROS_PER_HOUR, floor_div, micros, seconds_between
+from gaugeflow.operators.stats import merge_stats, value_stats
 
 
 def local_sessions(readings: DataFrame, gap_seconds: float, chunk_micros: int = MICROS_PER_HOUR) -> DataFrame:
@@ -35,9 +36,7 @@ def local_sessions(readings: DataFrame, gap_seconds: float, chunk_micros: int =
     wc = Window.partitionBy("series", "chunk").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = flagged.withColumn("local_id", F.sum("starts").over(wc))
     return (numbered.groupBy("series", "chunk", "local_id")
-            .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("n"),
-                 F.max("value").alias("max_value"), F.min("value").alias("min_value"),
-                 F.try_sum("value").alias("sum_value"))
+            .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), *value_stats())
             .drop("chunk", "local_id"))
 
 
@@ -54,9 +53,7 @@ def sessions(readings: DataFrame, gap_seconds: float, chunk_micros: int = MICROS
     w = Window.partitionBy("series").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sid = c.withColumn("sid", F.sum(new).over(w))
     return (sid.groupBy("series", "sid")
-            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-                 F.sum("n").alias("n"), F.max("max_value").alias("max_value"),
-                 F.min("min_value").alias("min_value"), F.try_sum("sum_value").alias("sum_value"))
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"), *merge_stats())
             .drop("sid"))
 
 

@@ -15,6 +15,10 @@ LOW_AVG_THRESHOLD = 3
 LATENESS_SECONDS = 60
 AHEAD_SECONDS = 300
 
+# Streaming on the clock: time that a record may take from its arrival at
+# the topic until the stream can read it.
+GRACE_SECONDS = 5
+
 # Gap between readings that ends an activity session or counts as a
 # reporting gap.
 GAP_SECONDS = 600

@@ -4,13 +4,15 @@ Layout under a root folder::
 
     snapshots/<id>/year=YYYY/month=M/day=D/*.parquet   compacted rows, unique (series, ts)
     current/<n>                                        the highest n names the visible snapshot
-    log/batch=<n>/year=YYYY/month=M/day=D/*.parquet    readings appended by streaming capture
+    log/writer=<id>/batch=<n>/year=YYYY/month=M/day=D/*.parquet    readings appended by streaming capture
 
 A snapshot becomes visible when the next file of ``current`` is renamed into
 place; earlier ones stay, so readers see the old store or the new one whenever
 a writer stops.  Streaming capture appends each
-trigger to its own ``log/batch=<n>`` folder (overwritten on retry, so a
-replayed trigger never doubles rows) and readers resolve the log against the
+trigger to its own ``batch=<n>`` folder (overwritten on retry, so a
+replayed trigger never doubles rows), under the id of its stream, as every
+stream counts its own batches.  A pointer names, for each stream, the last
+batch that its snapshot includes.  Readers resolve the log against the
 snapshot: the log is newer than every snapshot row, and inside the log the
 greatest ``(arrival_ts, topic, partition, offset)`` wins.  Compaction folds
 the log into a new snapshot.
@@ -22,6 +24,7 @@ skip row groups by statistics.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -120,23 +123,27 @@ class ReadingStore:
     def _log_path(self) -> str:
         return f"{self.root}/log"
 
-    def _pointer(self) -> tuple[str | None, int]:
-        """(visible snapshot id, highest log batch folded into it; -1 if none)."""
+    def _pointer(self) -> tuple[str | None, dict[str, int]]:
+        """Visible snapshot id, and for each log writer the highest batch folded into it."""
         published = self._published()
         text = fs.read_text(self.spark, f"{self.root}/current/{published[-1]}") if published else None
         if not text:
-            return None, -1
-        snap, _, floor = text.strip().partition(",")
-        return snap, int(floor or -1)
+            return None, {}
+        pointer = json.loads(text)
+        return pointer["snapshot"], pointer["folded"]
 
     def current_snapshot(self) -> str | None:
         return self._pointer()[0]
 
-    def log_batches(self) -> list[int]:
-        """Batches written to the end, in order; one that is still being written has no success mark yet."""
-        names = fs.list_names(self.spark, self._log_path())
-        return sorted(int(n.split("=", 1)[1]) for n in names
-                      if n.startswith("batch=") and fs.exists(self.spark, f"{self._log_path()}/{n}/_SUCCESS"))
+    def log_batches(self) -> dict[str, list[int]]:
+        """For each writer, the batches written to the end, in order; one still being written has no success mark yet."""
+        found = {}
+        for writer in fs.list_names(self.spark, self._log_path()):
+            folder = f"{self._log_path()}/{writer}"
+            found[writer.removeprefix("writer=")] = sorted(
+                int(n.removeprefix("batch=")) for n in fs.list_names(self.spark, folder)
+                if n.startswith("batch=") and fs.exists(self.spark, f"{folder}/{n}/_SUCCESS"))
+        return found
 
     # -- reads -----------------------------------------------------------------
     def snapshot(self) -> DataFrame:
@@ -150,15 +157,15 @@ class ReadingStore:
 
     def log(self) -> DataFrame | None:
         """Log rows not yet folded into the visible snapshot, or None."""
-        floor = self._pointer()[1]
-        batches = [b for b in self.log_batches() if b > floor]
-        if not batches:
+        folded = self._pointer()[1]
+        paths = [f"{self._log_path()}/writer={writer}/batch={b}" for writer, batches in self.log_batches().items()
+                 for b in batches if b > folded.get(writer, -1)]
+        if not paths:
             return None
         order = ", ".join(f"{c} {self.ORDER_TYPES[c]}" for c in self.log_order)
-        schema = f"series STRING, ts TIMESTAMP, value BIGINT, {order}, hour INT, minute INT, batch BIGINT, year INT, month INT, day INT"
-        log = self.spark.read.schema(schema).option("basePath", self._log_path()).parquet(
-            *[f"{self._log_path()}/batch={b}" for b in batches])
-        return log.drop("batch")
+        schema = (f"series STRING, ts TIMESTAMP, value BIGINT, {order}, hour INT, minute INT, "
+                  "writer STRING, batch BIGINT, year INT, month INT, day INT")
+        return self.spark.read.schema(schema).option("basePath", self._log_path()).parquet(*paths).drop("writer", "batch")
 
     def resolved(self, where: Column | None = None) -> DataFrame:
         """One row per (series, ts), the latest write winning: ``series, ts, value, seq`` plus calendar keys.
@@ -183,26 +190,31 @@ class ReadingStore:
         return self.resolved(where).select(*STORE_COLUMNS)
 
     # -- writes ----------------------------------------------------------------
-    def replace(self, rows: DataFrame, log_floor: int | None = None) -> str:
+    def replace(self, rows: DataFrame, folded: dict[str, int] | None = None) -> str:
         """Write ``series, ts, value, seq`` rows (unique per key) as a new snapshot and publish it.
 
-        ``log_floor`` is the highest log batch the rows already include; by
-        default the pointer keeps its current floor.
+        ``folded`` gives for each log writer the highest batch the rows already
+        include; by default that is what the visible snapshot includes.
         """
         snap_id = uuid.uuid4().hex
-        floor = self._pointer()[1] if log_floor is None else log_floor
+        folded = self._pointer()[1] if folded is None else folded
         out = with_calendar(rows.select("series", "ts", "value", "seq"))
         (sort_for_layout(out).write.mode("errorifexists")
          .partitionBy(*PARTITION_COLUMNS).parquet(self._snapshot_path(snap_id)))
         number = int(published[-1]) + 1 if (published := self._published()) else 0
-        fs.write_text(self.spark, f"{self.root}/current/{number:012d}", f"{snap_id},{floor}")
+        fs.write_text(self.spark, f"{self.root}/current/{number:012d}", json.dumps({"snapshot": snap_id, "folded": folded}))
         return snap_id
 
-    def append_batch(self, readings: DataFrame, batch_id: int) -> None:
-        """Append decoded readings of one stream trigger to the log (idempotent per ``batch_id``)."""
+    def append_batch(self, readings: DataFrame, batch_id: int, writer: str) -> None:
+        """Append decoded readings of one stream trigger to the log.
+
+        ``writer`` is the id of the stream, which must stay the same when it
+        goes on from its checkpoint and be a new one when it starts afresh.  A
+        batch that is written again replaces itself.
+        """
         out = with_calendar(readings.select("series", "ts", "value", *self.log_order))
         (sort_for_layout(out).write.mode("overwrite")
-         .partitionBy(*PARTITION_COLUMNS).parquet(f"{self._log_path()}/batch={int(batch_id)}"))
+         .partitionBy(*PARTITION_COLUMNS).parquet(f"{self._log_path()}/writer={writer}/batch={int(batch_id)}"))
 
     def initialize(self, rows: DataFrame) -> None:
         """Publish ``rows`` (``series, ts, value, seq``; raw store rows allowed) as the first snapshot.
@@ -214,10 +226,12 @@ class ReadingStore:
             self.replace(latest_rows(rows))
 
     def compact(self) -> str:
-        """Fold the log into a new snapshot; later reads skip the folded log batches."""
-        batches = self.log_batches()
-        floor = max(batches) if batches else self._pointer()[1]
-        return self.replace(self.resolved(), log_floor=floor)
+        """Fold the log into a new snapshot; later reads skip the folded log batches.
+
+        Batches that land meanwhile stay in the log, even if the snapshot has some of their rows.
+        """
+        folded = self._pointer()[1] | {writer: batches[-1] for writer, batches in self.log_batches().items() if batches}
+        return self.replace(self.resolved(), folded)
 
 
 def new_store_root(base: str, name: str) -> str:

@@ -39,6 +39,14 @@ def from_offsets(df: DataFrame, topic: str, starting_offsets: str | dict[int, in
     return out
 
 
+def last_offsets(df: DataFrame) -> dict[str, dict[int, int]]:
+    """The greatest offset of every topic and partition among records: one number for each partition."""
+    found: dict[str, dict[int, int]] = {}
+    for r in df.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect():
+        found.setdefault(r.topic, {})[r.partition] = r.last
+    return found
+
+
 def read_topic_archive(spark: SparkSession, path: str, topic: str,
                        starting_offsets: str | dict[int, int] = "earliest") -> DataFrame:
     """Read a topic from a Parquet archive folder of records."""

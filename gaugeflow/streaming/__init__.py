@@ -12,5 +12,7 @@ lateness, has passed its end: records arrive in arrival order and later
 records whose reading time falls before that point are dropped as late, so
 a closed bucket can no longer change.  Closing depends only on the records
 seen, never on trigger boundaries, which keeps the results identical
-however the input is split into triggers.
+however the input is split into triggers.  Two inputs change what closes a
+bucket: ticks of a clock close them while a topic is silent, and a backlog to
+catch up with holds them open until its slowest partition has passed them.
 """

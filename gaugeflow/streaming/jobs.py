@@ -9,6 +9,7 @@ that batch id.  Handlers:
 * :func:`capture` — readings appended to a :class:`ReadingStore` log.
 * :func:`bucket_partials` — per-series bucket partials, emitted once per closed bucket.
 * :func:`window_alerts` — window rule results, emitted once per closed bucket.
+* :func:`arrival_alerts` — the same with windows over arrival times.
 * :func:`ingest_counts` — readings per arrival bucket with the running total.
 * :func:`minute_distinct` — HLL sketches per minute, emitted once per closed minute.
 * :func:`latest_values` — a keyed table of each series' latest reading, versioned per batch.
@@ -31,7 +32,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import sketches, stats, windows
 from gaugeflow.operators.rules import RuleRegistry
 from gaugeflow.sources.store import ReadingStore
-from gaugeflow.streaming.progress import BatchTables, Progress, Seen
+from gaugeflow.streaming.progress import BatchTables, Progress, Seen, stream_id
 
 
 @dataclass
@@ -45,6 +46,8 @@ class Batch:
     before: Seen
     after: Seen
     tables: BatchTables
+    #: Id of the stream, which stays the same across restarts from its checkpoint.
+    stream: str
 
     def readings(self) -> DataFrame:
         return rd.readings_of(self.decoded)
@@ -54,24 +57,37 @@ Handler = Callable[[Batch], None]
 
 
 def run_topic_stream(records: DataFrame, state_root: str, handlers: list[Handler],
-                     trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, query_name: str | None = None, ticks: DataFrame | None = None,
+                     grace_seconds: float = settings.GRACE_SECONDS, backlog: dict[str, dict[int, int]] | None = None) -> StreamingQuery:
     """Start a stream of topic records through ``handlers``; progress lives under ``state_root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default
     ``availableNow``).  Restarting with the same ``state_root`` resumes from
     the checkpoint.
+
+    ``ticks`` is a second stream with a ``timestamp`` column, such as Spark's
+    ``rate`` source.  With it buckets close while the topic is silent:
+    ``grace_seconds`` after their end, the time a record may take to show up.
+
+    After an outage partitions may be read at unequal pace.  ``backlog`` names
+    for each topic and partition the last offset there is at the start (see
+    ``last_offsets``); until all are read, buckets wait for the slowest partition.
     """
     spark = records.sparkSession
     tables = BatchTables(spark, state_root)
-    progress = Progress(tables)
+    progress = Progress(tables, backlog, grace_seconds)
+    checkpoint = f"{state_root.rstrip('/')}/checkpoint"
+    if ticks is not None:
+        records = records.unionByName(ticks.select("timestamp"), allowMissingColumns=True)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
             before, after = progress.record(batch_id, df)
-            decoded = rd.decode_all(df).persist()
+            arrived = df.where("topic IS NOT NULL")
+            decoded = rd.decode_all(arrived).persist()
             try:
-                batch = Batch(df.sparkSession, batch_id, df, decoded, before, after, tables)
+                batch = Batch(df.sparkSession, batch_id, arrived, decoded, before, after, tables, stream_id(df.sparkSession, checkpoint))
                 for h in handlers:
                     h(batch)
             finally:
@@ -79,9 +95,8 @@ def run_topic_stream(records: DataFrame, state_root: str, handlers: list[Handler
         finally:
             df.unpersist()
 
-    writer = (records.writeStream.foreachBatch(on_batch)
-              .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
+    writer = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
+        **(trigger or {"availableNow": True}))
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
@@ -100,7 +115,7 @@ def quarantine() -> Handler:
 def capture(store: ReadingStore) -> Handler:
     """Append every decoded reading (late, old or ahead included) to the store's log."""
     def handle(b: Batch) -> None:
-        store.append_batch(b.readings(), b.batch_id)
+        store.append_batch(b.readings(), b.batch_id, b.stream)
     return handle
 
 
@@ -147,11 +162,26 @@ def window_alerts(config: DataFrame, seconds: int = settings.BUCKET_SECONDS,
     Only tracked series' partials are kept (``alert_partials``), and only of
     buckets that the windows of open buckets can still reach.
     """
-    config = config.persist()
-    max_n = windows.max_window(config)
+    return _alerts(config, lambda b: _kept(b, lateness, ahead), seconds, lateness, registry)
+
+
+def arrival_alerts(config: DataFrame, seconds: int = settings.BUCKET_SECONDS, registry: RuleRegistry | None = None) -> Handler:
+    """Like :func:`window_alerts`, but a reading counts when it arrives, whatever its own time, so none is late.
+
+    With ticks (see :func:`run_topic_stream`) a silent topic raises "No data".
+    """
+    return _alerts(config, lambda b: b.readings().withColumn("ts", F.col("arrival_ts")), seconds, 0, registry)
+
+
+def _alerts(config: DataFrame, readings: Callable[[Batch], DataFrame], seconds: int, lateness: float, registry: RuleRegistry | None) -> Handler:
+    known: list[tuple[DataFrame, int]] = []
 
     def handle(b: Batch) -> None:
-        kept = windows.tracked_readings(_kept(b, lateness, ahead), config)
+        if not known:  # the config as it is at the start of the stream
+            stored = b.tables.advance("config", b.batch_id, config)
+            known.append((stored, windows.max_window(stored)))
+        rows, max_n = known[0]
+        kept = windows.tracked_readings(readings(b), rows)
         closed = b.before.closed_through(seconds, lateness)
         parts = _open_partials(b, "alert_partials", stats.bucket_stats(kept, seconds), ["series", "bucket"],
                                stats.merge_stats(), None if closed is None else closed + 2 - max_n)
@@ -163,7 +193,7 @@ def window_alerts(config: DataFrame, seconds: int = settings.BUCKET_SECONDS,
         if hi < lo:
             return
         near = parts.where(F.col("bucket").between(lo - max_n + 1, hi))
-        b.tables.write("alerts", b.batch_id, windows.window_results(near, config, lo, hi, registry))
+        b.tables.write("alerts", b.batch_id, windows.window_results(near, rows, lo, hi, registry))
     return handle
 
 

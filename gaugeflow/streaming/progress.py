@@ -4,13 +4,14 @@
 root (``<root>/<table>/batch=<id>``).  A table either gathers the rows of all
 batches, or holds a state of which every batch writes the next version, so a
 trigger reads one folder however long the stream has run.  ``Progress`` keeps
-the arrival span of all records so far that way, from which a job derives the
-closed-bucket boundary before and after the batch.
+the arrivals so far that way, from which a job derives the closed-bucket
+boundary before and after the batch.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,18 +75,27 @@ class BatchTables:
         return df.drop("batch")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """Id of the stream that uses a checkpoint folder: restarts keep it, a new checkpoint has a new one."""
+    return json.loads(fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 @dataclass(frozen=True)
 class Seen:
-    """Arrival span of all records seen up to some batch (epoch microseconds)."""
+    """Arrivals up to some batch (epoch microseconds)."""
 
-    first_us: int | None
-    last_us: int | None
+    first_us: int | None = None
+    last_us: int | None = None
+    #: Time up to which every record is in; buckets close by it.
+    clock_us: int | None = None
+    #: Last offset and arrival of every topic partition.
+    positions: dict[str, dict[str, list[int]]] = field(default_factory=dict)
 
     def closed_through(self, bucket_seconds: int, lateness_seconds: float) -> int | None:
-        """Last bucket index whose end is at or before ``last - lateness``; None before any record."""
-        if self.last_us is None:
+        """Last bucket index whose end is at or before the clock minus the lateness; None before any record."""
+        if self.clock_us is None:
             return None
-        mark = self.last_us - int(lateness_seconds * MICROS_PER_SECOND)
+        mark = self.clock_us - int(lateness_seconds * MICROS_PER_SECOND)
         return mark // (bucket_seconds * MICROS_PER_SECOND) - 1
 
     def first_bucket(self, bucket_seconds: int) -> int | None:
@@ -94,23 +104,48 @@ class Seen:
         return self.first_us // (bucket_seconds * MICROS_PER_SECOND)
 
 
+def _extreme(pick, *values: int | None) -> int | None:
+    return pick((v for v in values if v is not None), default=None)
+
+
 class Progress:
-    """Arrival span of all records so far, kept in the ``progress`` table of a state root."""
+    """How far a stream has come, kept in the ``progress`` table of a state root.
+
+    The clock follows the latest arrival, with two exceptions.  While a topic
+    partition has not reached its offset in ``backlog``, the clock waits for
+    the slowest such partition.  And when a trigger brings ticks but no record,
+    nothing is left to read, so the clock is the latest tick, less the
+    ``grace_seconds`` that a record may take to show up.  It never goes back.
+    """
 
-    def __init__(self, tables: BatchTables):
+    def __init__(self, tables: BatchTables, backlog: dict[str, dict[int, int]] | None = None, grace_seconds: float = 0):
         self.tables = tables
+        self.backlog = {(topic, str(p)): last for topic, ends in (backlog or {}).items() for p, last in ends.items()}
+        self.grace_us = int(grace_seconds * MICROS_PER_SECOND)
 
-    def record(self, batch_id: int, records: DataFrame, clock: str = "timestamp") -> tuple[Seen, Seen]:
-        """Add a batch's records; returns what was seen before and after it."""
+    def record(self, batch_id: int, rows: DataFrame) -> tuple[Seen, Seen]:
+        """Add a batch of records and ticks (rows without a topic); returns what was seen before and after it."""
         before = self.seen(batch_id - 1)
-        spans = [records.agg(F.min(F.unix_micros(clock)), F.max(F.unix_micros(clock))).first(), (before.first_us, before.last_us)]
-        after = Seen(min((s[0] for s in spans if s[0] is not None), default=None),
-                     max((s[1] for s in spans if s[1] is not None), default=None))
-        self.tables.advance("progress", batch_id, self.tables.spark.createDataFrame(
-            [(after.first_us, after.last_us)], "first_us BIGINT, last_us BIGINT"))
+        at = F.unix_micros("timestamp")
+        spans = rows.groupBy("topic", "partition").agg(F.min(at).alias("first"), F.max(at).alias("last"), F.max("offset").alias("offset")).collect()
+        records, ticks = [s for s in spans if s.topic is not None], [s.last for s in spans if s.topic is None]
+        positions = {topic: dict(known) for topic, known in before.positions.items()}
+        for s in records:
+            known = positions.setdefault(s.topic, {})
+            offset, last = known.get(str(s.partition), (s.offset, s.last))
+            known[str(s.partition)] = [max(offset, s.offset), max(last, s.last)]
+        last_us = _extreme(max, before.last_us, *[s.last for s in records])
+        read = {(topic, p): place for topic, known in positions.items() for p, place in known.items()}
+        behind = [read.get(key, (-1, None))[1] for key, end in self.backlog.items() if read.get(key, (-1, None))[0] < end]
+        if behind:
+            clock = None if None in behind else min(behind)
+        else:
+            clock = max(ticks) - self.grace_us if ticks and not records else last_us
+        after = Seen(_extreme(min, before.first_us, *[s.first for s in records]), last_us, _extreme(max, before.clock_us, clock), positions)
+        self.tables.advance("progress", batch_id, self.tables.spark.createDataFrame([(json.dumps(asdict(after)),)], "seen STRING"))
         return before, after
 
     def seen(self, upto: int | None = None) -> Seen:
         """What was seen up to a batch, or until now."""
         df = self.tables.version("progress", upto)
-        return Seen(None, None) if df is None else Seen(*df.first())
+        return Seen() if df is None else Seen(**json.loads(df.first().seen))

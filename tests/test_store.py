@@ -42,8 +42,8 @@ def test_store_snapshot_log_and_compaction(spark, scratch):
     assert store.read().count() == 4
     new = spark.createDataFrame([("a", ts(1500000000), 70, ts(10), "t", 0, 1), ("z", ts(-86400.5), 1, ts(10), "t", 0, 2)],
                                 "series STRING, ts TIMESTAMP, value BIGINT, arrival_ts TIMESTAMP, topic STRING, partition INT, offset BIGINT")
-    store.append_batch(new, 0)
-    store.append_batch(new, 0)  # a replayed batch replaces itself
+    store.append_batch(new, 0, "a")
+    store.append_batch(new, 0, "a")  # a replayed batch replaces itself
     rows = {(r.series, r.us): r for r in store.read().withColumn("us", F.unix_micros("ts")).collect()}
     assert len(rows) == 5
     assert rows[("a", 1500000000 * 10**6)].value == 70

@@ -9,7 +9,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import stats, windows
 from gaugeflow.sources.series_files import stream_series_file_lines
 from gaugeflow.sources.store import ReadingStore
-from gaugeflow.sources.topic import stream_topic_archive
+from gaugeflow.sources.topic import last_offsets, stream_topic_archive
 from gaugeflow.streaming import jobs, progress
 from gaugeflow.streaming.files import run_series_file_stream
 from gaugeflow.streaming.progress import BatchTables, Progress
@@ -118,3 +118,72 @@ def test_series_files_load_once_as_they_land(spark, scratch):
     assert sorted((r.series, r.s, r.value) for r in store.read().select("series", F.unix_seconds("ts").alias("s"), "value").collect()) == [
         ("a", 100, 1), ("a", 101, 5)]
     assert store.log().count() == 3
+
+
+ALERT_KEY = ["line_no", "bucket", "n", "max_value", "min_value", "sum_value", "status"]
+
+
+def rows_of(df, columns=ALERT_KEY):
+    return sorted(map(tuple, df.select(*columns).collect()), key=repr)
+
+
+def test_silence_raises_no_data_by_the_clock(spark, scratch):
+    recs, cfg = make_records(), config_df(spark, CONFIG)
+    src, clock, state = (os.path.join(scratch, n) for n in ("in", "clock", "state"))
+
+    def run(*ticks):
+        spark.createDataFrame([(ts(T0 + t),) for t in ticks], "timestamp TIMESTAMP").coalesce(1).write.mode("append").parquet(clock)
+        jobs.run_topic_stream(stream_topic_archive(spark, src, max_files_per_trigger=4), state, [jobs.arrival_alerts(cfg)], grace_seconds=5,
+                              ticks=spark.readStream.schema("timestamp TIMESTAMP").parquet(clock)).awaitTermination()
+
+    write_files(spark, scratch, recs, 0, 5, 0)
+    run(0, 10_000)  # a tick is no news while records come
+    write_files(spark, scratch, recs, 5, len(recs), 5)
+    run(20)
+    run(404)
+    run(485)  # a restart in the middle of the silence
+    alerts = BatchTables(spark, state).read("alerts")
+    arrived = rd.decode_readings(spark.createDataFrame(recs, SCHEMA)).withColumn("ts", F.col("arrival_ts"))
+    first, last = (T0 + 2) // 30, (T0 + 480) // 30 - 1
+    assert rows_of(alerts) == rows_of(windows.monitor(arrived, cfg, first, last))
+    assert {r.status for r in alerts.where(F.col("bucket") == last).collect()} == {"no_data"}
+
+
+def test_slow_partition_loses_no_reading(spark, scratch):
+    """Partition 0 is read to its end before partition 1, which is as old, begins."""
+    def partition(p, values):
+        return [(None, json.dumps({"series": "seriesA", "timestamp": T0 + 20 * i, "value": v}).encode(), "t", p, i, ts(T0 + 20 * i + 1))
+                for i, v in enumerate(values)]
+
+    recs, cfg = partition(0, range(20)) + partition(1, range(100, 118)), config_df(spark, CONFIG)
+    frame = spark.createDataFrame(recs, SCHEMA)
+    src, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    for start, stop in ((0, 20), (20, 25), (25, 38)):
+        write_files(spark, scratch, recs, start, stop, start)
+        jobs.run_topic_stream(stream_topic_archive(spark, src, max_files_per_trigger=10), state, [jobs.window_alerts(cfg)],
+                              backlog=last_offsets(frame)).awaitTermination()
+        if start == 0:
+            assert BatchTables(spark, state).read("alerts") is None
+    last = (T0 + 20 * 19 + 1 - 60) // 30 - 1
+    expected = windows.monitor(rd.on_time(rd.decode_readings(frame)), cfg, T0 // 30, last)
+    assert rows_of(BatchTables(spark, state).read("alerts")) == rows_of(expected)
+
+
+def test_second_stream_after_a_compaction_is_read(spark, scratch):
+    store, src = ReadingStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "in")
+    recs = make_records()
+    write_files(spark, scratch, recs, 0, 4, 0)
+
+    def capture(state):
+        jobs.run_topic_stream(stream_topic_archive(spark, src), os.path.join(scratch, state), [jobs.capture(store)]).awaitTermination()
+
+    capture("first")
+    store.compact()
+    write_files(spark, scratch, recs, 4, len(recs), 4)
+    capture("second")
+    everything = rd.decode_readings(spark.createDataFrame(recs, SCHEMA))
+    assert rows_of(store.read(), ["series", "ts", "value"]) == rows_of(everything, ["series", "ts", "value"])
+    capture("first")  # goes on from its own checkpoint
+    store.compact()
+    assert store.log() is None
+    assert rows_of(store.read(), ["series", "ts", "value"]) == rows_of(everything, ["series", "ts", "value"])

@@ -41,3 +41,9 @@ def test_sessions_and_gaps_match_brute_force_across_chunks(spark):
                    for x in timeline.gaps(r, 600, chunk).collect())
     assert got_s == exp_s
     assert got_g == exp_g
+
+
+def test_session_sums_are_exact_or_null(spark):
+    r = readings_df(spark, [("over", 1, 2**62), ("over", 2, 2**62), ("over", 700, 1), ("back", 1, 2**62), ("back", 2, 2**62), ("back", 3, -2**62)])
+    got = {x.series: x.sum_value for x in timeline.sessions(r, 1000, 600 * 1_000_000).collect()}
+    assert got == {"over": None, "back": 2**62}
