@@ -10,6 +10,9 @@ Rules live in a :class:`RuleRegistry`; users register their own next to the
 built-in ones.  Applying the registry folds all rules into one ``CASE WHEN``
 expression keyed on the config row's rule name, so evaluation stays a single
 JVM-side projection.
+
+A :class:`SlotRule` sees more than merged statistics: it gets the window's
+buckets in order, as an array, and folds them to a number.
 """
 
 from __future__ import annotations
@@ -39,6 +42,34 @@ class Rule:
     aliases: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class SlotRule:
+    """A named alert condition over the ordered slots of a window.
+
+    ``measure`` maps an array of slots, oldest first, to a whole number.  A slot
+    is null if its bucket has no reading, else it has ``max_value, min_value,
+    sum_value`` and ``n``.  The rule alerts when the number is ``least`` or more.
+    """
+
+    name: str
+    measure: Callable[[Column], Column]
+    least: int
+    message: str
+    aliases: tuple[str, ...] = ()
+
+
+def rising_rule(buckets: int = 3) -> SlotRule:
+    """Alert when the maximum has risen from bucket to bucket over the last ``buckets`` ones, none of them empty."""
+    start = F.struct(F.lit(0).alias("run"), F.lit(None).cast("long").alias("last"))
+
+    def step(seen: Column, slot: Column) -> Column:
+        run = F.when(slot.isNull(), 0).when(slot["max_value"] > seen["last"], seen["run"] + 1).otherwise(1)
+        return F.struct(run.alias("run"), slot["max_value"].alias("last"))
+
+    return SlotRule("rising", lambda slots: F.aggregate(slots, start, step, lambda seen: seen["run"]), buckets,
+                    f"Rising for {buckets} buckets")
+
+
 def range_rule(threshold: float = settings.RANGE_THRESHOLD) -> Rule:
     """Alert when the window's max minus min is above ``threshold``."""
     return Rule("range", lambda c: c["value_range"] > F.lit(threshold),
@@ -59,8 +90,8 @@ def max_above_rule(name: str, threshold: float) -> Rule:
 class RuleRegistry:
     """Named rules; config lines may only name registered rules or their aliases."""
 
-    def __init__(self, rules: list[Rule] | None = None):
-        self._rules: dict[str, Rule] = {}
+    def __init__(self, rules: list[Rule | SlotRule] | None = None):
+        self._rules: dict[str, Rule | SlotRule] = {}
         for r in rules or []:
             self.register(r)
 
@@ -69,11 +100,11 @@ class RuleRegistry:
                 low_avg_threshold: float = settings.LOW_AVG_THRESHOLD) -> "RuleRegistry":
         return cls([range_rule(range_threshold), low_average_rule(low_avg_threshold)])
 
-    def register(self, rule: Rule) -> "RuleRegistry":
+    def register(self, rule: Rule | SlotRule) -> "RuleRegistry":
         self._rules[rule.name] = rule
         return self
 
-    def with_rule(self, rule: Rule) -> "RuleRegistry":
+    def with_rule(self, rule: Rule | SlotRule) -> "RuleRegistry":
         """A copy of this registry with one more rule."""
         return RuleRegistry(list(self._rules.values()) + [rule])
 
@@ -89,12 +120,15 @@ class RuleRegistry:
     def names(self) -> list[str]:
         return list(self._rules)
 
+    def slot_rules(self) -> list[SlotRule]:
+        return [r for r in self._rules.values() if isinstance(r, SlotRule)]
+
     def status_and_message(self, stats: dict[str, Column], rule: Column) -> tuple[Column, Column]:
-        """Status (``ok``, ``alert``, ``no_data``) and message columns for one row."""
+        """Status (``ok``, ``alert``, ``no_data``) and message columns for one row, by the rules over merged statistics."""
         empty = F.coalesce(stats["n"], F.lit(0)) == 0
         status = F.when(empty, F.lit("no_data"))
         message = F.when(empty, F.lit(NO_DATA_MESSAGE))
-        for r in self._rules.values():
+        for r in (r for r in self._rules.values() if isinstance(r, Rule)):
             hit = (rule == F.lit(r.name)) & F.coalesce(r.condition(stats), F.lit(False))
             status = status.when(hit, F.lit("alert"))
             message = message.when(hit, F.lit(r.message))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow import settings
-from gaugeflow.operators.rules import RuleRegistry, apply_rules
+from gaugeflow.operators.rules import NO_DATA_MESSAGE, RuleRegistry, SlotRule, apply_rules
 from gaugeflow.operators.stats import bucket_stats, merge_stats
 
 RESULT_COLUMNS = ["line_no", "series", "window_size", "rule", "bucket", "n", "max_value", "min_value",
@@ -48,10 +48,16 @@ def window_statistics(partials: DataFrame, config: DataFrame, lo: int, hi: int)
     return spread.groupBy("series", "window_size", "bucket").agg(*merge_stats())
 
 
+def with_buckets(rows: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Every row once for each ``bucket`` in ``lo..hi``, generated next to the row in runs of bounded length."""
+    lo, hi, run = F.lit(lo).cast("long"), F.lit(hi).cast("long"), F.lit(4096).cast("long")
+    runs = rows.select("*", F.explode(F.sequence(lo, hi, run)).alias("_run"))
+    return runs.select("*", F.explode(F.sequence("_run", F.least(F.col("_run") + run - 1, hi))).alias("bucket")).drop("_run")
+
+
 def config_grid(config: DataFrame, lo: int, hi: int) -> DataFrame:
-    """One row per config row and bucket ``lo..hi``, generated next to each config row."""
-    return config.select("line_no", "series", "window_size", "rule",
-                         F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long"))).alias("bucket"))
+    """One row per config row and bucket ``lo..hi``."""
+    return with_buckets(config.select("line_no", "series", "window_size", "rule"), lo, hi)
 
 
 def window_results(partials: DataFrame, config: DataFrame, lo: int | None, hi: int | None,
@@ -63,8 +69,13 @@ def window_results(partials: DataFrame, config: DataFrame, lo: int | None, hi: i
     registry = registry or RuleRegistry.default()
     merged = window_statistics(partials, config, lo, hi)
     grid = config_grid(config, lo, hi)
-    joined = grid.join(merged, ["series", "window_size", "bucket"], "left")
-    return apply_rules(joined, registry).select(
+    results = apply_rules(grid.join(merged, ["series", "window_size", "bucket"], "left"), registry)
+    for rule in registry.slot_rules():
+        found = slot_results(partials, config.where(F.col("rule") == rule.name), lo, hi, rule).where("status = 'alert'")
+        results = results.join(found.select("line_no", "bucket", F.col("message").alias("_said")), ["line_no", "bucket"], "left").withColumns({
+            "status": F.when(F.col("_said").isNotNull(), "alert").otherwise(F.col("status")),
+            "message": F.coalesce("_said", "message")}).drop("_said")
+    return results.select(
         F.col("line_no").cast("long"), "series", F.col("window_size").cast("int"), "rule",
         F.col("bucket").cast("long"), F.col("n").cast("long"), "max_value", "min_value", "sum_value",
         "value_range", "avg_value", "status", "message")
@@ -106,3 +117,38 @@ def window_slots(partials: DataFrame, config: DataFrame, lo: int | None, hi: int
             .select(F.col("line_no").cast("long"), F.col("bucket").cast("long"), F.col("slot").cast("int"),
                     F.col("slot_bucket").cast("long"), "series", "max_value", "min_value", "sum_value",
                     F.col("n").cast("long")))
+
+
+def slot_results(partials: DataFrame, config: DataFrame, lo: int | None, hi: int | None, rule: SlotRule) -> DataFrame:
+    """What a slot rule finds in the window of every config row and bucket, whatever rule the row names.
+
+    Returns ``line_no, series, window_size, bucket``, the rule's number under the
+    rule's name, ``status`` and ``message``.
+
+    The slots of many windows stand in one array, from which each window takes
+    its stretch: a run of buckets as long as the window, 64 at least, with the
+    window's reach before it.  So a partial is copied twice at most.
+    """
+    if lo is None or hi is None:
+        return partials.sparkSession.createDataFrame([], f"line_no BIGINT, series STRING, window_size INT, bucket BIGINT, {rule.name} BIGINT, "
+                                                         "status STRING, message STRING")
+    size, run = F.col("window_size"), F.greatest("window_size", F.lit(64))
+    sizes = config.select("series", "window_size").distinct()
+    starts = sizes.select("series", "window_size", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long"), run.cast("long"))).alias("start"))
+    last = F.least(F.col("start") + run - 1, F.lit(hi))
+    places = starts.select("series", "window_size", "start", F.explode(F.sequence(F.col("start") - size + 1, last)).alias("bucket"))
+    slot = F.when(F.col("n").isNotNull(), F.struct("max_value", "min_value", "sum_value", "n"))
+    stretches = places.join(partials, ["series", "bucket"], "left").groupBy("series", "window_size", "start").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", slot.alias("slot"))))["slot"].alias("slots"))
+
+    def window(i):
+        slots = F.slice("slots", i, size)
+        return F.struct((F.col("start") + i - 1).alias("bucket"), rule.measure(slots).cast("long").alias(rule.name),
+                        F.exists(slots, lambda s: s.isNotNull()).alias("filled"))
+
+    found = stretches.select("series", "window_size", F.inline(F.transform(F.sequence(F.lit(1), F.size("slots") - size + 1), window)))
+    alert = F.col("filled") & (F.col(rule.name) >= rule.least)
+    return config.select("line_no", "series", "window_size").join(found, ["series", "window_size"]).select(
+        F.col("line_no").cast("long"), "series", F.col("window_size").cast("int"), "bucket", rule.name,
+        F.when(~F.col("filled"), "no_data").when(alert, "alert").otherwise("ok").alias("status"),
+        F.when(~F.col("filled"), NO_DATA_MESSAGE).when(alert, rule.message).alias("message"))

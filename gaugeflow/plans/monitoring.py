@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow import settings
 from gaugeflow.functions.timecols import bucket_of, floor_div
 from gaugeflow.operators import reports, stats, windows
-from gaugeflow.operators.rules import RuleRegistry, max_above_rule
+from gaugeflow.operators.rules import RuleRegistry, SlotRule, max_above_rule, rising_rule
 from gaugeflow.plans import inputs
 from gaugeflow.sources.workdir import new_work_dir
 
@@ -53,16 +53,29 @@ def custom_rule_alerts(spark: SparkSession, data_dir: str, registry: RuleRegistr
     return monitor_alerts(spark, data_dir, registry=registry or custom_rule_registry())
 
 
+def _near_partials(spark: SparkSession, data_dir: str, cfg: DataFrame, lo: int, hi: int, seconds: int) -> DataFrame:
+    """Partials of tracked series in the buckets that windows of ``lo..hi`` reach."""
+    relevant = windows.tracked_readings(inputs.readings(spark, data_dir), cfg).where(
+        bucket_of("ts", seconds).between(lo - windows.max_window(cfg) + 1, hi))
+    return stats.bucket_stats(relevant, seconds)
+
+
+def slot_rule_alerts(spark: SparkSession, data_dir: str, rule: SlotRule | None = None, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
+    """A rule over the ordered slots of every configured window at every bucket; by default, a steady rise."""
+    rule, cfg = rule or rising_rule(), inputs.config(spark, data_dir)
+    lo, hi = inputs.arrival_range(spark, data_dir, seconds)
+    if lo is None:
+        return windows.slot_results(cfg, cfg, None, None, rule)
+    return windows.slot_results(_near_partials(spark, data_dir, cfg, lo, hi, seconds), cfg, lo, hi, rule)
+
+
 def window_slots(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
     """The last N bucket partials of each config row at each bucket, one row per slot."""
     cfg = inputs.config(spark, data_dir)
     lo, hi = inputs.arrival_range(spark, data_dir, seconds)
     if lo is None:
         return windows.window_slots(spark.createDataFrame([], "series STRING, bucket BIGINT"), cfg, None, None)
-    earliest = lo - windows.max_window(cfg) + 1
-    relevant = windows.tracked_readings(inputs.readings(spark, data_dir), cfg).where(
-        bucket_of("ts", seconds).between(earliest, hi))
-    return windows.window_slots(stats.bucket_stats(relevant, seconds), cfg, lo, hi)
+    return windows.window_slots(_near_partials(spark, data_dir, cfg, lo, hi, seconds), cfg, lo, hi)
 
 
 # -- reports over the window results ------------------------------------------
@@ -170,8 +183,7 @@ def gap_fill_buckets(spark: SparkSession, data_dir: str, seconds: int = settings
                       .select("series", F.greatest(b, F.lit(lo - 1)).alias("bucket"), order.alias("o"), "value")
                       .groupBy("series", "bucket")
                       .agg(F.max_by(F.struct(F.col("o.ts").alias("ts"), "value"), "o").alias("r")))
-    grid = cfg_series.select("series", F.explode(F.sequence(F.lit(lo - 1).cast("long"),
-                                                            F.lit(hi).cast("long"))).alias("bucket"))
+    grid = windows.with_buckets(cfg_series, lo - 1, hi)
     g = grid.join(last_in_bucket, ["series", "bucket"], "left")
     w = Window.partitionBy("series").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = g.withColumn("c", F.last("r", ignorenulls=True).over(w))

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import stats, windows
-from gaugeflow.operators.rules import RuleRegistry, max_above_rule, range_rule, low_average_rule
+from gaugeflow.operators.rules import RuleRegistry, low_average_rule, max_above_rule, range_rule, rising_rule
 from tests.helpers import T0, config_df, readings_df
 
 B0 = T0 // 30  # bucket index of T0
@@ -122,3 +122,41 @@ def test_trend_slope_by_least_squares(spark, scratch):
     assert abs(a.slope_per_hour - 2.0) < 1e-9 and abs(a.intercept - 1.0) < 1e-6 and a.n == 5
     flat = out["/l/2026-01-01/flat.data"]
     assert flat.slope_per_hour is None and flat.intercept is None and flat.mean_value == 5.5
+
+
+def rising(rows, series, size, b):
+    """Number of newest buckets of a window whose maxima rise without a gap, and whether the window has a reading."""
+    top = [max((v for s, t, v in rows if s == series and t // 30 == k), default=None) for k in range(b - size + 1, b + 1)]
+    run = 0
+    for i, value in enumerate(top):
+        run = 0 if value is None else run + 1 if run and value > top[i - 1] else 1
+    return run, any(v is not None for v in top)
+
+
+def test_rule_over_ordered_slots_matches_brute_force(spark):
+    rnd = random.Random(3)
+    rows = [(s, T0 + 30 * k, 2 * k + rnd.randint(-3, 4)) for s in ("s1", "s2") for k in range(-80, 150) if rnd.random() < 0.8]
+    config = [(1, "s1", 1, "range"), (2, "s1", 5, None), (3, "s2", 70, "low_avg"), (4, "s2", 70, "rising"), (5, "ghost", 3, "rising")]
+    lo, hi, cfg, rule = B0, B0 + 149, config_df(spark, config), rising_rule()
+    partials = stats.bucket_stats(readings_df(spark, rows))
+    got = {(r.line_no, r.bucket): r for r in windows.slot_results(partials, cfg, lo, hi, rule).collect()}
+    assert len(got) == 5 * 150
+    for line_no, series, size, _ in config:
+        for b in range(lo, hi + 1):
+            r, (run, filled) = got[line_no, b], rising(rows, series, size, b)
+            assert r.rising == run
+            assert (r.status, r.message) == (("no_data", "No data") if not filled else ("alert", "Rising for 3 buckets") if run >= 3 else ("ok", None))
+    assert max(r.rising for r in got.values()) > 3
+    # the monitor applies a registered slot rule to the rows that name it
+    seen = windows.window_results(partials, cfg, lo, hi, RuleRegistry.default().with_rule(rule)).collect()
+    plain = {(r.line_no, r.bucket): r.status for r in windows.window_results(partials, cfg, lo, hi).collect()}
+    for r in seen:
+        assert r.status == (got[r.line_no, r.bucket].status if r.line_no > 3 else plain[r.line_no, r.bucket])
+
+
+def test_slot_rules_without_a_range_or_config(spark):
+    cfg = config_df(spark, CONFIG)
+    assert windows.slot_results(cfg, cfg, None, None, rising_rule()).columns == [
+        "line_no", "series", "window_size", "bucket", "rising", "status", "message"]
+    partials = stats.bucket_stats(readings_df(spark, SCENARIO))
+    assert windows.slot_results(partials, cfg.limit(0), B0, B0 + 5, rising_rule()).collect() == []
