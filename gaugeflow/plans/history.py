@@ -12,6 +12,7 @@ from gaugeflow.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS
 from gaugeflow.operators import readings as rd
 from gaugeflow.operators import stats, timeline
 from gaugeflow.plans import inputs
+from gaugeflow.sources.hourly import HourlyStats
 from gaugeflow.sources.series_files import series_file_rejects
 from gaugeflow.sources.store import ReadingStore, latest_rows, merge_latest, store_rows, with_calendar
 from gaugeflow.sources.tables import read_table
@@ -187,6 +188,17 @@ def capture_to_store(spark: SparkSession, data_dir: str, store_root: str | None
                             ["arrival_ts", "topic", "partition", "offset"], store_root)
 
 
+def refresh_hourly_stats(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the hourly statistics up to date with the topic dump; returns the series-hours that it touches.
+
+    Without ``table_dir`` the table of the stored history is made first.
+    """
+    table, stored = HourlyStats(spark, table_dir or new_work_dir(spark, "hourly-stats")), read_table(spark, data_dir, "stored_readings")
+    if table_dir is None:
+        table.create(latest_rows(stored))
+    return table.refresh(stored, inputs.readings(spark, data_dir), ["arrival_ts", "topic", "partition", "offset"])
+
+
 def load_series_files_to_store(spark: SparkSession, data_dir: str, store_root: str | None = None,
                                rejects_dir: str | None = None) -> DataFrame:
     """Bulk-load series file readings into the store (the last file line per key wins)."""

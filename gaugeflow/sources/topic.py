@@ -77,8 +77,12 @@ def stream_topic_archive(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def stream_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Stream records from a Kafka broker (needs the spark-sql-kafka connector)."""
+                       starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream records from a Kafka broker (needs the spark-sql-kafka connector).
+
+    A new stream starts behind the newest record, or with ``earliest`` at the
+    first one; a restart goes on from the checkpoint either way.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
