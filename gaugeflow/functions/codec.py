@@ -9,16 +9,11 @@ while a numeric fraction (``5.9``) is truncated toward zero.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.timecols import epoch_seconds_text, seconds_text_to_ts
+from gaugeflow.functions.timecols import epoch_seconds_text, seconds_decimal_to_ts, seconds_text_to_ts
 
 # Text forms accepted inside JSON strings.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-# First character of the JSON text of a number.
-NUMBER_START = r"^[-0-9]"
-# A JSON number without an exponent, and its whole part.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
-WHOLE_PART = r"^-?[0-9]+"
 # White space JSON allows around a document.
 JSON_SPACE_CHARS = " \t\r\n"
 
@@ -47,52 +42,57 @@ def decode_columns(df: DataFrame, value: str = "value", prefix: str = "_d_") ->
     closed = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(","), mark.cast("string"), F.lit("]"))
     stage2 = stage1.select("*", mark.alias(p + "mark"), F.when(F.col(p + "utf8"), F.try_parse_json(closed)).alias(p + "doc"))
     doc = F.col(p + "doc")
-    stage3 = stage2.select(
-        "*",
-        F.to_json(F.try_variant_get(doc, "$[0].series", "variant")).alias(p + "sj"),
-        F.to_json(F.try_variant_get(doc, "$[0].timestamp", "variant")).alias(p + "tj"),
-        F.to_json(F.try_variant_get(doc, "$[0].value", "variant")).alias(p + "vj"),
-        F.try_variant_get(doc, "$[0].series", "string").alias(p + "ss"),
-        F.try_variant_get(doc, "$[0].timestamp", "string").alias(p + "ts_raw"),
-        F.try_variant_get(doc, "$[0].value", "string").alias(p + "v_raw"),
+
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get(doc, f"$[0].{name}", kind)
+
+    stage3 = stage2.select("*", *[F.schema_of_variant(field(name, "variant")).alias(p + name) for name in ("series", "timestamp", "value")])
+    s_type, t_type, v_type = (F.col(p + name) for name in ("series", "timestamp", "value"))
+
+    def missing(kind: Column) -> Column:
+        return kind.isNull() | (kind == "VOID")
+
+    def numeric(kind: Column) -> Column:
+        return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+
+    stage4 = stage3.select(
+        *[c for c in stage3.columns if c != p + "doc"],
+        F.when(s_type == "STRING", field("series", "string")).alias(p + "ss"),
+        # seconds as a number, or as the text that a string holds
+        F.when(numeric(t_type), field("timestamp", "decimal(38,6)")).alias(p + "t_number"),
+        F.when(t_type == "STRING", field("timestamp", "string")).alias(p + "t_text"),
+        F.when(numeric(v_type), field("value", "long")).alias(p + "v_number"),
+        F.when(v_type == "STRING", field("value", "string")).alias(p + "v_text"),
         doc.isNull().alias(p + "unparsed"),
         F.try_variant_get(doc, "$[1]", "long").eqNullSafe(F.col(p + "mark")).alias(p + "whole"),
-    ).drop(p + "doc")
-    sj, tj, vj = F.col(p + "sj"), F.col(p + "tj"), F.col(p + "vj")
-    t_raw, v_raw = F.col(p + "ts_raw"), F.col(p + "v_raw")
-    t_str, t_num = tj.startswith('"'), tj.rlike(NUMBER_START)
-    v_str, v_num = vj.startswith('"'), vj.rlike(NUMBER_START)
-    stage4 = stage3.select(
+    )
+    t_text, v_text = F.col(p + "t_text"), F.col(p + "v_text")
+    stage5 = stage4.select(
         "*",
-        (t_str & t_raw.rlike(DECIMAL_TEXT)).alias(p + "t_text_ok"),
-        (v_str & v_raw.rlike(INTEGER_TEXT)).alias(p + "v_text_ok"),
-        F.when(t_str & t_raw.rlike(DECIMAL_TEXT), seconds_text_to_ts(t_raw))
-         .when(t_num, seconds_text_to_ts(tj)).alias(p + "tsv"),
-        F.when(v_str & v_raw.rlike(INTEGER_TEXT), v_raw.try_cast("long"))
-         .when(vj.rlike(PLAIN_NUMBER), F.regexp_extract(vj, WHOLE_PART, 0).try_cast("long"))
-         .when(v_num, vj.try_cast("decimal(38,18)").try_cast("long")).alias(p + "val"),
+        F.when(t_text.isNull(), seconds_decimal_to_ts(F.col(p + "t_number")))
+         .when(t_text.rlike(DECIMAL_TEXT), seconds_text_to_ts(t_text)).alias(p + "tsv"),
+        F.when(v_text.isNull(), F.col(p + "v_number")).when(v_text.rlike(INTEGER_TEXT), v_text.try_cast("long")).alias(p + "val"),
     )
-    body = F.col(p + "body")
     reason = (
         F.when(F.col(p + "null"), F.lit("null_payload"))
         .when(~F.col(p + "utf8"), F.lit("invalid_utf8"))
         .when(F.col(p + "unparsed"), F.lit("malformed_json"))
-        .when(~body.startswith("{"), F.lit("not_an_object"))
+        .when(~F.col(p + "body").startswith("{"), F.lit("not_an_object"))
         .when(~F.col(p + "whole"), F.lit("trailing_characters"))
-        .when(sj.isNull() | (sj == "null"), F.lit("missing_series"))
-        .when(~sj.startswith('"'), F.lit("series_not_string"))
-        .when(tj.isNull() | (tj == "null"), F.lit("missing_timestamp"))
-        .when(~(t_str | t_num), F.lit("timestamp_not_number"))
-        .when(t_str & ~F.col(p + "t_text_ok"), F.lit("timestamp_not_decimal_text"))
+        .when(missing(s_type), F.lit("missing_series"))
+        .when(s_type != "STRING", F.lit("series_not_string"))
+        .when(missing(t_type), F.lit("missing_timestamp"))
+        .when(t_text.isNull() & ~numeric(t_type), F.lit("timestamp_not_number"))
+        .when(F.col(p + "tsv").isNull() & ~t_text.rlike(DECIMAL_TEXT), F.lit("timestamp_not_decimal_text"))
         .when(F.col(p + "tsv").isNull(), F.lit("timestamp_out_of_range"))
-        .when(vj.isNull() | (vj == "null"), F.lit("missing_value"))
-        .when(~(v_str | v_num), F.lit("value_not_number"))
-        .when(v_str & ~F.col(p + "v_text_ok"), F.lit("value_not_integer_text"))
+        .when(missing(v_type), F.lit("missing_value"))
+        .when(v_text.isNull() & ~numeric(v_type), F.lit("value_not_number"))
+        .when(F.col(p + "val").isNull() & ~v_text.rlike(INTEGER_TEXT), F.lit("value_not_integer_text"))
         .when(F.col(p + "val").isNull(), F.lit("value_out_of_range"))
     )
-    stage5 = stage4.select("*", reason.alias(p + "reason"))
+    stage6 = stage5.select("*", reason.alias(p + "reason"))
     ok = F.col(p + "reason").isNull()
-    out = stage5.select(
+    out = stage6.select(
         *[c for c in keep if c not in ("series", "ts", "reason")],
         F.when(ok, F.col(p + "ss")).alias("series"),
         F.when(ok, F.col(p + "tsv")).alias("ts"),
