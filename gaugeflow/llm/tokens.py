@@ -5,13 +5,19 @@ the word after them, and line ends.  Pieces not met before are laid end to end
 in flat arrays, and each pass merges in every piece its pair of lowest rank
 (leftmost on ties) at the same time, until no piece has a pair left.  The
 symbols that survive are the tokens.
+
+A very long piece, such as a text without blanks, would take a pass for every
+merge.  In such a piece, each pass merges a rank at all its places and looks
+again only at the pairs beside them.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -19,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NONE = np.int64(2**62)
+#: Letters from which on a piece counts as very long.
+LONG = 500
 
 
 class PairMerger:
@@ -60,15 +68,58 @@ class PairMerger:
         found = self.keys[at] == key
         return np.where(found, self.ranks[at], NONE), self.merged[at]
 
+    def letters(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of each letter, and how many tokens it takes beyond one, as letters outside the vocabulary take one for each byte."""
+        code = np.frombuffer(text.replace(" ", "▁").encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbol = self.letter[code]
+        return symbol, ~self.listed[symbol] * ((code > 0x7F) * 1 + (code > 0x7FF) + (code > 0xFFFF))
+
+    def count_long(self, text: str) -> int:
+        """The number of symbols that are left of one very long word."""
+        symbol, extra = self.letters(text)
+        size = len(symbol)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        rank, merged = np.full(size, NONE), np.zeros(size, np.int64)
+        places, order = defaultdict(list), []
+
+        def look(at: np.ndarray) -> None:
+            """Rank the pairs that begin at these places and note where each rank is found."""
+            at = at[after[at] < size]
+            rank[at], merged[at] = self.rank(symbol[at], symbol[after[at]])
+            at = at[rank[at] != NONE]
+            at = at[np.argsort(rank[at], kind="stable")]
+            ranks, starts = np.unique(rank[at], return_index=True)
+            for r, found in zip(ranks.tolist(), np.split(at, starts[1:])):
+                if r not in places:
+                    heappush(order, r)
+                places[r].append(found)
+
+        look(np.arange(size))
+        left = size
+        while order:
+            lowest = heappop(order)
+            at = np.unique(np.concatenate(places.pop(lowest)))
+            at = at[rank[at] == lowest]
+            # of pairs that overlap in a row, every second one stays
+            place = np.arange(len(at))
+            first = np.maximum.accumulate(np.where(np.r_[False, after[at[:-1]] == at[1:]], 0, place)) if len(at) else place
+            at = at[(place - first) % 2 == 0]
+            left -= len(at)
+            gone = after[at]
+            symbol[at], after[at], rank[gone], rank[at] = merged[at], after[gone], NONE, NONE
+            inner = after[at] < size
+            before[after[at][inner]] = at[inner]
+            ahead = before[at]
+            ahead = ahead[ahead >= 0]
+            rank[ahead] = NONE
+            look(np.unique(np.r_[at, ahead]))
+        return left + int(extra.sum())
+
     def count(self, words: list[str]) -> np.ndarray:
         """The number of symbols that are left of each word."""
-        text = np.frombuffer("".join(words).replace(" ", "▁").encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbol = self.letter[text]
+        symbol, extra = self.letters("".join(words))
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        # letters outside the vocabulary fall back to one token for each byte
-        loose = ~self.listed[symbol]
-        extra = np.bincount(word, loose * ((text > 0x7F) * 1.0 + (text > 0x7FF) + (text > 0xFFFF)), len(words))
-        total = extra.astype(np.int64)
+        total = np.bincount(word, extra, len(words)).astype(np.int64)
         rank, merged = np.full(len(symbol), NONE), np.zeros(len(symbol), np.int64)
         inner = np.flatnonzero(word[1:] == word[:-1])
         rank[inner], merged[inner] = self.rank(symbol[inner], symbol[inner + 1])
@@ -97,7 +148,9 @@ class PairMerger:
         cut = [re.findall(r" *[^ \n]+| +|\n", self.prefix + t) if t else [] for t in texts]
         known = self.known if len(self.known) < self.remembered else {}
         if new := list({w for words in cut for w in words} - known.keys()):
-            known.update(zip(new, self.count(new).tolist()))
+            short = [w for w in new if len(w) < LONG]
+            known.update(zip(short, self.count(short).tolist()))
+            known.update((w, self.count_long(w)) for w in new if len(w) >= LONG)
         self.known = known
         return [sum(map(known.__getitem__, words)) for words in cut]
 

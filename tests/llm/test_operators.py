@@ -1,5 +1,6 @@
 """Exact operators against brute force, on small made-up rows with nulls, empty and long texts, repeats and odd columns."""
 
+import base64
 import itertools
 import os
 import random
@@ -237,3 +238,14 @@ def test_no_rows_give_no_rows(spark):
     assert simhash.keep_one(empty).count() == passages.cut_repeats(empty).count() == 0
     assert decontaminate.find_items(empty, items).count() == decontaminate.find_items(table(spark, ["a b"]), items.limit(0)).count() == 0
     assert spotsigs.compare_with_edits(empty).count() == licensing.scan(empty, licensing.known_licences(spark)).count() == 0
+
+
+def test_long_words_are_counted_like_the_library():
+    """Words of one letter, of few, of base64 and of Chinese, long enough to be merged by rank."""
+    import sentencepiece
+
+    file = tokens.default_vocabulary()
+    library, merger, draw = sentencepiece.SentencePieceProcessor(model_file=file), tokens.PairMerger(file), random.Random(2)
+    texts = ["a" * 5_001, "".join(draw.choices("ab", k=4_000)), base64.b64encode(draw.randbytes(30_000)).decode(),
+             "".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(3_000)), "x " + "".join(draw.choices(["th", "e", "ing"], k=50_000)) + "  y"]
+    assert merger.texts(texts) == [len(library.encode(t)) for t in texts]
