@@ -124,14 +124,18 @@ def train(docs: DataFrame, sample: int = 600) -> LanguageModel:
     Feature rarities come from all of them; the weights from ``sample``
     documents of each language at most, drawn by a hash of their ids, whose
     feature counts come to the driver.  Every fifth of these only sets the
-    temperature.  A column named like one of those used here is no trouble:
-    only doc_id, text and lang are read.
+    temperature.  Of rows that share id and language, one text is drawn.  A
+    column named like one of those used here is no trouble: only doc_id, text
+    and lang are read.
     """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     frequency, n = document_frequencies(docs)
     rarity = np.log((1 + n) / (1 + frequency)) + 0.1
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id", "lang").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample)
+    # ranked in parts of each language first, so no task ranks a whole one
+    chosen = docs.select("doc_id", "lang").distinct().withColumn("part", F.pmod(F.hash("doc_id"), F.lit(256)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
 
     @F.pandas_udf("features binary, counts binary")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -145,8 +149,10 @@ def train(docs: DataFrame, sample: int = 600) -> LanguageModel:
                 rows.append((at.astype(np.uint16).tobytes(), total[at].tobytes()))
             yield pd.DataFrame(rows, columns=["features", "counts"])
 
-    found = (docs.select("doc_id", "text").join(chosen.drop("rank"), "doc_id")
-             .select("doc_id", "lang", counted("text").alias("f")).select("doc_id", "lang", "f.*").toPandas())
+    # the sample is small by its definition, so the texts stay where they are
+    drawn = docs.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").groupBy("doc_id", "lang").agg(
+        F.min("text").alias("text"))
+    found = drawn.select("doc_id", "lang", counted("text").alias("f")).select("doc_id", "lang", "f.*").toPandas()
     found = found[found["features"].str.len() > 0].sort_values("doc_id")
     found = found.iloc[np.argsort(pd.util.hash_array(found["doc_id"].to_numpy()), kind="stable")]
     languages = sorted(found["lang"].unique())
