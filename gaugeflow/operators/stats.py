@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,18 +87,17 @@ def bucket_sample(readings: DataFrame, seconds: int = settings.BUCKET_SECONDS) -
 def sliding_window_stats(readings: DataFrame, length_seconds: int = 300, slide_seconds: int = 60) -> DataFrame:
     """Statistics per series over epoch-aligned sliding windows ``[k*S, k*S + W)``.
 
-    Each reading joins every window containing it: ``ceil(W / S)`` copies at
-    most, generated in the projection before the (partially aggregated)
-    shuffle.
+    Readings are first reduced to panes, the longest stretches that no window
+    cuts.  Only panes are copied to the windows that contain them.
     """
     w_us, s_us = length_seconds * MICROS_PER_SECOND, slide_seconds * MICROS_PER_SECOND
-    m = micros("ts")
-    last_k = floor_div(m, s_us)
-    # Windows k with k*S <= t < k*S + W, i.e. k in (floor((t - W) / S), floor(t / S)].
-    first_k = floor_div(m - F.lit(w_us), s_us) + 1
-    ks = F.sequence(first_k, last_k)
-    exploded = readings.select("series", "value", F.explode(ks).alias("k"))
-    return (exploded.groupBy("series", "k").agg(*value_stats())
+    pane_us = math.gcd(w_us, s_us)
+    panes = (readings.select("series", floor_div(micros("ts"), pane_us).alias("pane"), "value")
+             .groupBy("series", "pane").agg(*value_stats()))
+    start = F.col("pane") * F.lit(pane_us)
+    # Windows k with k*S <= start < k*S + W, i.e. k in (floor((start - W) / S), floor(start / S)].
+    ks = F.sequence(floor_div(start - F.lit(w_us), s_us) + 1, floor_div(start, s_us))
+    return (panes.withColumn("k", F.explode(ks)).groupBy("series", "k").agg(*merge_stats())
             .select("series",
                     F.timestamp_micros(F.col("k") * F.lit(s_us)).alias("window_start"),
                     F.timestamp_micros(F.col("k") * F.lit(s_us) + F.lit(w_us)).alias("window_end"),

@@ -16,7 +16,7 @@ from gaugeflow.sources.hourly import HourlyStats
 from gaugeflow.sources.series_files import series_file_rejects
 from gaugeflow.sources.store import ReadingStore, latest_rows, merge_latest, store_rows, with_calendar
 from gaugeflow.sources.tables import read_table
-from gaugeflow.sources.workdir import new_work_dir
+from gaugeflow.sources.workdir import new_work_dir, written
 
 # SQL of the hourly history statistics, for cross-checking with another engine
 # over the ``stored_readings`` table.
@@ -179,12 +179,13 @@ def capture_to_store(spark: SparkSession, data_dir: str, store_root: str | None
                      quarantine_dir: str | None = None) -> DataFrame:
     """Decode the topic dump, quarantine bad records, and upsert readings into the store.
 
-    The topic is decoded for each of the two outputs: reading it twice costs
-    less than keeping all of it on the executors in between.
+    The topic is decoded once, to a work table that both outputs read.
     """
-    rd.reject_report(inputs.records(spark, data_dir)).write.mode("overwrite").parquet(
+    decoded = rd.decode_all(inputs.records(spark, data_dir))
+    decoded = written(decoded.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))), "decoded")
+    decoded.where("reason IS NOT NULL").select(*rd.REJECT_COLUMNS).write.mode("overwrite").parquet(
         quarantine_dir or new_work_dir(spark, "quarantine"))
-    return _merge_and_write(spark, data_dir, inputs.readings(spark, data_dir),
+    return _merge_and_write(spark, data_dir, decoded.where("reason IS NULL").select(*rd.READING_COLUMNS),
                             ["arrival_ts", "topic", "partition", "offset"], store_root)
 
 
@@ -196,7 +197,7 @@ def refresh_hourly_stats(spark: SparkSession, data_dir: str, table_dir: str | No
     table, stored = HourlyStats(spark, table_dir or new_work_dir(spark, "hourly-stats")), read_table(spark, data_dir, "stored_readings")
     if table_dir is None:
         table.create(latest_rows(stored))
-    return table.refresh(stored, inputs.readings(spark, data_dir), ["arrival_ts", "topic", "partition", "offset"])
+    return table.refresh(stored, written(inputs.readings(spark, data_dir), "decoded"), ["arrival_ts", "topic", "partition", "offset"])
 
 
 def load_series_files_to_store(spark: SparkSession, data_dir: str, store_root: str | None = None,

@@ -12,7 +12,7 @@ from gaugeflow.plans import inputs
 from gaugeflow.sources import series_files, topic, window_config
 from gaugeflow.sources.tables import read_table
 from gaugeflow.sources.topic import RECORD_SCHEMA
-from gaugeflow.sources.workdir import new_work_dir
+from gaugeflow.sources.workdir import new_work_dir, written
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def config_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(spark: SparkSession, readings: DataFrame, order: list[str], topic_name: str,
              num_partitions: int, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "published")
-    write_records_folder(to_records(readings, topic_name, num_partitions, order), out_dir)
+    # ordering the records reads the readings twice
+    write_records_folder(to_records(written(readings, "decoded"), topic_name, num_partitions, order), out_dir)
     decoded = rd.decode_readings(spark.read.schema(RECORD_SCHEMA).parquet(out_dir), keep=("key",))
     return decoded.select("key", "topic", "partition", "series", "ts", "value")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.timecols import MICROS_PER_HOUR, truncate_to
 from gaugeflow.operators.stats import hourly_stats
 from gaugeflow.sources.store import PARTITION_COLUMNS, merge_latest
-from gaugeflow.sources.workdir import new_work_dir
+from gaugeflow.sources.workdir import written
 
 HOUR = ["series", "year", "month", "day", "hour"]
 SCHEMA = ("series STRING, hour INT, max_value BIGINT, min_value BIGINT, sum_value BIGINT, n BIGINT, avg_value DOUBLE, "
@@ -54,10 +54,7 @@ class HourlyStats:
         before = self.read().select(*HOUR, F.col("n").alias("previous_n"))
         renewed = hourly_stats(merge_latest(near, newer, newer_order)).join(before, HOUR, "left").select(
             *COLUMNS, F.coalesce("previous_n", F.lit(0)).cast("long").alias("previous_n"))
-        # kept apart first: it is read again, and the table is about to change
-        path = new_work_dir(self.spark, "renewed-hours")
-        renewed.write.parquet(path)
-        renewed = self.spark.read.schema(renewed.schema).parquet(path)
+        renewed = written(renewed, "renewed-hours")  # the table that it was made from is about to change
         days = renewed.select(*PARTITION_COLUMNS).distinct()
         rest = self.read().join(days, PARTITION_COLUMNS, "left_semi").join(renewed, HOUR, "left_anti")
         self._write(rest.unionByName(renewed.select(*COLUMNS)), "overwrite")
