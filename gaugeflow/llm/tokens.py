@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 NONE = np.int64(2**62)
 #: Letters from which on a piece counts as very long.
-LONG = 500
+LONG = 3000
 
 
 class PairMerger:
