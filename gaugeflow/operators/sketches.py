@@ -4,6 +4,8 @@
   which are exact while a sketch holds few items and mergeable across
   tasks and stream triggers.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary).
+* Quantiles that are merged again later, as from hours to years, use KLL
+  sketches, whose rank error does not grow with the number of merges.
 * Heavy hitters use a frequent-items sketch (``approx_top_k``), which keeps a
   bounded number of items and counts however many there are.
 """
@@ -17,6 +19,25 @@ from pyspark.sql import functions as F
 # standard error near 0.8%.
 HLL_LG_K = 14
 
+# KLL size: the rank error stays under 0.3 % in 99 of 100 sketches, and under 1 % in all.
+# A sketch of fewer values is exact.
+KLL_K = 1600
+
+
+def value_sketch(col: str, k: int = KLL_K) -> Column:
+    """Mergeable KLL sketch (binary) of a long column's values."""
+    return F.kll_sketch_agg_bigint(F.col(col), k)
+
+
+def merge_value_sketches(col: str, k: int = KLL_K) -> Column:
+    """One KLL sketch for all values that the sketches in ``col`` stand for."""
+    return F.kll_merge_agg_bigint(F.col(col), k)
+
+
+def sketch_quantile(sketch: Column, share: float) -> Column:
+    """The value in a KLL sketch that about ``share`` of the values don't exceed."""
+    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(float(share)))
+
 
 def distinct_sketch(col: str, lg_k: int = HLL_LG_K) -> Column:
     """Mergeable HLL sketch (binary) of the distinct values of ``col``."""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import micros, utc_calendar
+from gaugeflow.operators import sketches
 from gaugeflow.plans import inputs
+from gaugeflow.sources.workdir import new_work_dir
 
 DAY = 86_400_000_000
 
@@ -33,6 +35,31 @@ def store_rollup_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("sum_value").cast("double") / F.col("n")).alias("avg_value"))
 
 
+def value_band_rollup(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Median and 95th percentile of every series and site at year, month, day and hour level, in one table.
+
+    Each series-hour is summed up in a quantile sketch, written to
+    ``summary_dir``; all rows are merged from these summaries.  Rows of a whole
+    site have no series.
+    """
+    levels, cal = ["year", "month", "day", "hour"], utc_calendar("ts")
+    hourly = inputs.store_latest(spark, data_dir).select("series", "value", *[cal[c].alias(c) for c in levels]).groupBy("series", *levels).agg(
+        sketches.value_sketch("value").alias("sketch"), F.count(F.lit(1)).alias("n"))
+    path = summary_dir or new_work_dir(spark, "hourly-summaries")
+    hourly.write.parquet(path)
+    hourly = spark.read.schema(hourly.schema).parquet(path).withColumn("site", F.substring_index("series", ".", 1))
+
+    def rolled(*keys: str) -> DataFrame:
+        merged = hourly.rollup(*keys, *levels).agg(F.grouping_id().alias("g"), sketches.merge_value_sketches("sketch").alias("sketch"), F.sum("n").alias("n"))
+        level = F.when(F.col("g") == 0, "hour").when(F.col("g") == 1, "day").when(F.col("g") == 3, "month").when(F.col("g") == 7, "year")
+        series = F.col("series") if "series" in keys else F.lit(None).cast("string")
+        return merged.where(level.isNotNull()).select("site", series.alias("series"), level.alias("level"), *levels, "n",
+                                                      sketches.sketch_quantile(F.col("sketch"), 0.5).alias("p50"),
+                                                      sketches.sketch_quantile(F.col("sketch"), 0.95).alias("p95"))
+
+    return rolled("site", "series").unionByName(rolled("site"))
+
+
 def daily_energy(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
     """Energy of each power sensor and day in watt-hours, and the time that was measured.
 

@@ -1,5 +1,6 @@
 """Fleet reports and signal jobs on small made-up histories with answers worked out by hand."""
 
+import bisect
 import math
 import random
 import statistics
@@ -45,6 +46,28 @@ def test_site_levels_merge_exactly(spark, scratch):
     assert got[("b", "day", None)] == (1, 4, 1) and len(got) == 9
 
 
+def test_value_bands_are_within_one_percent_of_the_rank(spark, scratch):
+    draw = random.Random(4)
+    rows = [(f"s.{k % 3}", DAY0 + 9 * k, int(draw.lognormvariate(5, 2)) - 50) for k in range(30_000)] + [("lone", DAY0, -7), ("", DAY0, 1), ("", DAY0 + 1, 2)]
+    write_store(spark, scratch, rows)
+    got = fleet.value_band_rollup(spark, scratch, scratch + "/summaries").collect()
+    groups = {}
+    for series, t, v in rows:
+        at = ts(t)
+        for name in (series, None):
+            for level, key in (("hour", (at.year, at.month, at.day, at.hour)), ("day", (at.year, at.month, at.day, None)),
+                               ("month", (at.year, at.month, None, None)), ("year", (at.year, None, None, None))):
+                groups.setdefault((series.split(".")[0], name, level, *key), []).append(v)
+    assert {tuple(r)[:7] for r in got} == groups.keys() and len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[tuple(r)[:7]])
+        assert r.n == len(values)
+        for share, found in ((0.5, r.p50), (0.95, r.p95)):
+            wanted, slack = math.ceil(share * r.n), 0.01 * r.n + 1
+            ranks = bisect.bisect_left(values, found) + 1, bisect.bisect_right(values, found)
+            assert found in values and ranks[0] - slack <= wanted <= ranks[1] + slack
+
+
 def test_sums_that_overflow_are_null_in_every_merge(spark):
     readings = readings_df(spark, [("a", DAY0, 2**62), ("a", DAY0 + 1, 2**62), ("a", DAY0 + 40, 1), ("b", DAY0, -5), ("b", DAY0 + 40, 3)])
     parts = stats.bucket_stats(readings)
