@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import settings
 from gaugeflow.operators import readings as rd
-from gaugeflow.operators.publish import to_records, write_records_folder
+from gaugeflow.operators.publish import rekeyed, to_records, write_records_folder
 from gaugeflow.plans import inputs
 from gaugeflow.sources import series_files, topic, window_config
 from gaugeflow.sources.tables import read_table
@@ -91,3 +91,14 @@ def replay_series_files(spark: SparkSession, data_dir: str, topic_name: str = se
     pub = _publish(spark, inputs.file_readings(spark, data_dir), ["path", "line_no"],
                    topic_name, num_partitions, out_dir)
     return pub.select("series", "ts", "value", "key", "topic", "partition")
+
+
+def repartition_topic(spark: SparkSession, data_dir: str, topic_name: str = settings.DEFAULT_LIVE_TOPIC, num_partitions: int = 24,
+                      target_topic: str = "sensor-readings-keyed", out_dir: str | None = None) -> DataFrame:
+    """Move a topic to one with ``num_partitions`` partitions and a key for each series; returns the new records."""
+    out_dir = out_dir or new_work_dir(spark, "rekeyed")
+    records = inputs.records(spark, data_dir).where(F.col("topic") == topic_name)
+    moved = rekeyed(written(rd.decode_all(records, keep=("key",)), "decoded"), num_partitions)
+    write_records_folder(moved.withColumn("topic", F.lit(target_topic)), out_dir)
+    return spark.read.schema(RECORD_SCHEMA + ", source_partition INT, source_offset BIGINT").parquet(out_dir).select(
+        "partition", "offset", "key", "value", "timestamp", "source_partition", "source_offset")
