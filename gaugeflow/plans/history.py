@@ -90,22 +90,8 @@ def downsample_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.minute_candles(inputs.store_latest(spark, data_dir))
 
 
-def series_range_scan(spark: SparkSession, data_dir: str, series: str = "grid.meter00.power",
-                      ts_from: datetime = datetime(2026, 3, 1, tzinfo=timezone.utc),
-                      ts_to: datetime = datetime(2026, 3, 2, tzinfo=timezone.utc)) -> DataFrame:
-    """One series' stored readings in ``[ts_from, ts_to)``, latest write per instant.
-
-    On a date-partitioned store the filter also names the UTC dates in the
-    range, so only those partitions are listed and read; on a flat table the
-    series and time predicates are pushed to the Parquet scan.
-    """
-    raw = read_table(spark, data_dir, "stored_readings")
-    raw = raw.where((F.col("series") == F.lit(series)) & (F.col("ts") >= F.lit(ts_from)) & (F.col("ts") < F.lit(ts_to)))
-    return latest_rows(raw).select("series", "ts", "value")
-
-
-def scan_store(store: ReadingStore, series: str, ts_from: datetime, ts_to: datetime) -> DataFrame:
-    """Chart query on a :class:`ReadingStore`: prunes date partitions, then filters series and time."""
+def series_range_scan(store: ReadingStore, series: str, ts_from: datetime, ts_to: datetime) -> DataFrame:
+    """Chart query: one series' readings in ``[ts_from, ts_to)``, read from the date partitions of that range only."""
     return store.read(store_range_filter(series, ts_from, ts_to)).select("series", "ts", "value")
 
 

@@ -19,7 +19,7 @@ the log into a new snapshot.
 
 Files are partitioned by UTC date and sorted by ``(series, ts)`` so a chart
 query over a series and a time range reads only the days it needs and can
-skip row groups by statistics.
+skip row groups by statistics and by Bloom filters on the series.
 """
 
 from __future__ import annotations
@@ -199,7 +199,7 @@ class ReadingStore:
         snap_id = uuid.uuid4().hex
         folded = self._pointer()[1] if folded is None else folded
         out = with_calendar(rows.select("series", "ts", "value", "seq"))
-        (sort_for_layout(out).write.mode("errorifexists")
+        (sort_for_layout(out).write.mode("errorifexists").option("parquet.bloom.filter.enabled#series", "true")
          .partitionBy(*PARTITION_COLUMNS).parquet(self._snapshot_path(snap_id)))
         number = int(published[-1]) + 1 if (published := self._published()) else 0
         fs.write_text(self.spark, f"{self.root}/current/{number:012d}", json.dumps({"snapshot": snap_id, "folded": folded}))

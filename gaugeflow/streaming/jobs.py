@@ -12,7 +12,7 @@ that batch id.  Handlers:
 * :func:`arrival_alerts` — the same with windows over arrival times.
 * :func:`ingest_counts` — readings per arrival bucket with the running total.
 * :func:`minute_distinct` — HLL sketches per minute, emitted once per closed minute.
-* :func:`latest_values` — a keyed table of each series' latest reading, versioned per batch.
+* :func:`latest_values` — a keyed table of each series' latest reading, updated in place.
 * :func:`late_readings` — readings too late or too far ahead for the window alerts.
 * :func:`dedup_resends` — readings whose payload was not already seen within a horizon.
 """
@@ -32,7 +32,7 @@ from gaugeflow.operators import readings as rd
 from gaugeflow.operators import sketches, stats, windows
 from gaugeflow.operators.rules import RuleRegistry
 from gaugeflow.sources.store import ReadingStore
-from gaugeflow.streaming.progress import BatchTables, Progress, Seen, stream_id
+from gaugeflow.streaming.progress import BatchTables, KeyedState, Progress, Seen, stream_id
 
 
 @dataclass
@@ -264,23 +264,24 @@ def minute_distinct(lateness: float = settings.LATENESS_SECONDS, ahead: float =
 
 
 def latest_values(ahead: float = settings.AHEAD_SECONDS) -> Handler:
-    """Keep ``latest``: one row per series with its greatest ts, replaced by a new version each batch."""
+    """Keep ``latest``: one row per series with its greatest ts; a batch rewrites only the parts that hold its series."""
     order = ["ts", "arrival_ts", "topic", "partition", "offset"]
+    state: list[KeyedState] = []
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("series").agg(F.max_by("r", F.struct(*[F.col(f"r.{c}") for c in order])).alias("r"))
 
     def handle(b: Batch) -> None:
+        if not state:
+            state.append(KeyedState(b.tables, "latest", "series"))
         r = b.readings().where(seconds_between("arrival_ts", "ts") >= F.lit(-float(ahead)))
-        fresh = r.groupBy("series").agg(F.max_by(F.struct(*order, "value"), F.struct(*order)).alias("r"))
-        prev = b.tables.version("latest", b.batch_id - 1)
-        if prev is not None:
-            fresh = fresh.unionByName(prev).groupBy("series").agg(
-                F.max_by("r", F.struct(*[F.col(f"r.{c}") for c in order])).alias("r"))
-        b.tables.advance("latest", b.batch_id, fresh)
+        state[0].update(b.batch_id, newest(r.select("series", F.struct(*order, "value").alias("r"))), newest)
     return handle
 
 
 def latest_values_output(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current version of the latest-values table."""
-    t = BatchTables(spark, state_root).version("latest")
+    """The latest-values table as it is now."""
+    t = KeyedState(BatchTables(spark, state_root), "latest", "series").read()
     if t is None:
         return spark.createDataFrame([], "series STRING, last_ts TIMESTAMP, last_value BIGINT")
     return t.select("series", F.col("r.ts").alias("last_ts"), F.col("r.value").alias("last_value"))

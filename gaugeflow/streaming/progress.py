@@ -11,6 +11,7 @@ boundary before and after the batch.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,54 @@ class BatchTables:
         return df.drop("batch")
 
 
+class KeyedState:
+    """A table with one row for each key, kept in parts by a hash of the key.
+
+    A batch rewrites only the parts that its keys fall into; an index tells for
+    each part the batch that wrote it last.  Parts that were replaced stay for
+    KEPT_VERSIONS batches and go then, if this object wrote them.
+    """
+
+    def __init__(self, tables: BatchTables, name: str, key: str, parts: int = 64):
+        self.tables, self.name, self.key, self.parts = tables, name, key, parts
+        self._written: set[tuple[str, int]] = set()
+        self._replaced: list[tuple[int, str, int]] = []
+
+    def _index(self, upto: int | None) -> dict[str, int]:
+        df = self.tables.version(f"{self.name}_parts", upto)
+        return {} if df is None else json.loads(df.first().parts)
+
+    def _read(self, index: dict[str, int]) -> DataFrame | None:
+        if not index:
+            return None
+        root = self.tables.path(self.name)
+        return self.tables.spark.read.option("basePath", root).parquet(
+            *[f"{root}/batch={batch}/part={part}" for part, batch in index.items()]).drop("batch", "part")
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """All rows as they were after a batch, or as they are now; None before the first."""
+        return self._read(self._index(upto))
+
+    def update(self, batch_id: int, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge a batch's rows into those with the same keys; ``merge`` reduces old and new rows to one for each key."""
+        index, part = self._index(batch_id - 1), F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("string").alias("part")
+        fresh = fresh.persist()
+        try:
+            touched = [r.part for r in fresh.select(part).distinct().collect()]
+            earlier = self._read({p: index[p] for p in touched if p in index})
+            rows = merge(fresh if earlier is None else fresh.unionByName(earlier))
+            self.tables.write(self.name, batch_id, rows.select("*", part), ["part"])
+        finally:
+            fresh.unpersist()
+        self._replaced += [(batch_id, p, index[p]) for p in touched if (p, index.get(p)) in self._written]
+        self._written |= {(p, batch_id) for p in touched}
+        self.tables.advance(f"{self.name}_parts", batch_id, self.tables.spark.createDataFrame(
+            [(json.dumps(index | dict.fromkeys(touched, batch_id)),)], "parts STRING"))
+        while self._replaced and self._replaced[0][0] <= batch_id - KEPT_VERSIONS:
+            _, p, batch = self._replaced.pop(0)
+            fs.delete_own(self.tables.spark, f"{self.tables.path(self.name, batch)}/part={p}")
+
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """Id of the stream that uses a checkpoint folder: restarts keep it, a new checkpoint has a new one."""
     return json.loads(fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]

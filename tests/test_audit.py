@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.plans import audit, history
+from gaugeflow.sources.store import ReadingStore
+from gaugeflow.sources.tables import read_table
 from tests.helpers import T0, ts
 
 
@@ -79,7 +81,9 @@ def test_store_calendar_audit(spark, folder):
 
 
 def test_series_range_scan_ends_before_its_last_instant(spark, folder):
-    assert rows(history.series_range_scan(spark, folder, "a", ts(T0), ts(T0 + 60))) == [("a", 0, 3)]
+    store = ReadingStore(spark, folder + "/store")
+    store.initialize(read_table(spark, folder, "stored_readings"))
+    assert rows(history.series_range_scan(store, "a", ts(T0), ts(T0 + 60))) == [("a", 0, 3)]
 
 
 def test_latest_values_ignore_times_after_the_last_arrival(spark, folder):

@@ -1,8 +1,10 @@
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import stats
+from gaugeflow.plans.history import series_range_scan
 from gaugeflow.sources.store import ReadingStore, latest_rows, merge_latest
 from tests.helpers import ts
 
@@ -52,9 +54,15 @@ def test_store_snapshot_log_and_compaction(spark, scratch):
     before = sorted(map(tuple, store.read().collect()))
     store.compact()
     assert sorted(map(tuple, store.read().collect())) == before
-    # The chart query prunes to the date partitions of its range.
-    from gaugeflow.plans.history import scan_store
-    got = scan_store(store, "a", datetime(2017, 7, 14, tzinfo=timezone.utc), datetime(2017, 7, 15, tzinfo=timezone.utc))
-    assert [r.value for r in got.collect()] == [70]
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or "year" in plan
+
+
+def test_chart_query_opens_only_the_days_of_its_range(spark, scratch):
+    store = ReadingStore(spark, scratch + "/store")
+    store.initialize(stored(spark))
+    got = series_range_scan(store, "a", datetime(2017, 7, 14, tzinfo=timezone.utc), datetime(2017, 7, 15, tzinfo=timezone.utc))
+    for folder, _, files in os.walk(store.root):
+        for name in files:
+            if name.endswith(".parquet") and "year=2017/month=7/day=14" not in folder:
+                with open(os.path.join(folder, name), "wb") as f:
+                    f.write(b"made unreadable for this test")
+    assert [r.value for r in got.collect()] == [6]

@@ -187,3 +187,21 @@ def test_second_stream_after_a_compaction_is_read(spark, scratch):
     store.compact()
     assert store.log() is None
     assert rows_of(store.read(), ["series", "ts", "value"]) == rows_of(everything, ["series", "ts", "value"])
+
+
+def test_latest_values_rewrite_only_the_parts_of_their_series(spark, scratch, monkeypatch):
+    monkeypatch.setattr(progress, "KEPT_VERSIONS", 1)
+    src, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+
+    def row(series, t, value, offset):
+        return None, json.dumps({"series": series, "timestamp": T0 + t, "value": value}).encode(), "t", 0, offset, ts(T0 + 100 + offset)
+
+    recs = [row(f"s{i}", 10, i, i) for i in range(40)] + [row("s3", 11, 77, 40), row("s3", 5, 1, 41), row("s4", 10, 78, 42), row("s5", 9_000, 1, 43)]
+    for start, stop in ((0, 40), (40, 42), (42, 44)):
+        folder = os.path.join(src, f"{start}")
+        spark.createDataFrame(recs[start:stop], SCHEMA).coalesce(1).write.parquet(folder)
+        jobs.run_topic_stream(stream_topic_archive(spark, os.path.join(src, "*")), state, [jobs.latest_values()]).awaitTermination()
+    written = [sorted(os.listdir(os.path.join(state, "latest", f"batch={b}"))) for b in range(3)]
+    assert [sum(n.startswith("part=") for n in names) for names in written][1:] == [1, 1]
+    got = {r.series: (r.last_ts.timestamp() - T0, r.last_value) for r in jobs.latest_values_output(spark, state).collect()}
+    assert got == {f"s{i}": (10, i) for i in range(40)} | {"s3": (11, 77), "s4": (10, 78)}
