@@ -137,15 +137,17 @@ def backfill_alerts(spark: SparkSession, data_dir: str, ts_from: datetime | None
             return spark.createDataFrame([], windows.RESULT_SCHEMA)
     from_us = _epoch_micros(ts_from) if ts_from is not None else span[0]
     to_us = _epoch_micros(ts_to) if ts_to is not None else span[1] + 1
+    return write_alerts(hist, cfg, from_us, to_us, out_dir or new_work_dir(spark, "backfill"), seconds)
+
+
+def write_alerts(readings: DataFrame, cfg: DataFrame, from_us: int, to_us: int, out_dir: str, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
+    """Write the window results of all buckets that begin in ``[from_us, to_us)``, partitioned by day, and read them back."""
     width = seconds * 1_000_000
-    lo = -(-from_us // width)
-    hi = -(-to_us // width) - 1
-    res = windows.monitor(hist, cfg, lo, hi, seconds)
-    target = out_dir or new_work_dir(spark, "backfill")
+    res = windows.monitor(readings, cfg, -(-from_us // width), -(-to_us // width) - 1, seconds)
     day = F.date_from_unix_date(floor_div(F.col("bucket") * F.lit(seconds), 86400).cast("int"))
     (res.withColumn("day", day).repartitionByRange("day", "line_no")
-     .write.mode("overwrite").partitionBy("day").parquet(target))
-    return spark.read.parquet(target).select(*windows.RESULT_COLUMNS)
+     .write.mode("overwrite").partitionBy("day").parquet(out_dir))
+    return readings.sparkSession.read.schema(windows.RESULT_SCHEMA + ", day DATE").parquet(out_dir).select(*windows.RESULT_COLUMNS)
 
 
 def silent_series(spark: SparkSession, data_dir: str, k: int = 10,

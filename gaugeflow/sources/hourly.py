@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import MICROS_PER_HOUR, truncate_to
 from gaugeflow.operators.stats import hourly_stats
+from gaugeflow.sources import fs
 from gaugeflow.sources.store import PARTITION_COLUMNS, merge_latest
 from gaugeflow.sources.workdir import written
 
@@ -30,6 +31,9 @@ class HourlyStats:
     def read(self) -> DataFrame:
         return self.spark.read.schema(SCHEMA).parquet(self.root).select(*COLUMNS)
 
+    def exists(self) -> bool:
+        return fs.exists(self.spark, f"{self.root}/_SUCCESS")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         # by range, so that a day with many series is spread over tasks
         (rows.select(*COLUMNS).repartitionByRange(*PARTITION_COLUMNS, "series", "hour").sortWithinPartitions(*PARTITION_COLUMNS, "series", "hour")

@@ -6,10 +6,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import micros
 from gaugeflow.operators import reports
-from gaugeflow.plans import audit, history, ingest, monitoring
+from gaugeflow.plans import audit, history, ingest, monitoring, nightly
+from gaugeflow.sources.hourly import HourlyStats
+from gaugeflow.sources.store import ReadingStore
 from gaugeflow.sources.topic import RECORD_SCHEMA
 from tests.helpers import T0, ts
 
@@ -154,6 +157,41 @@ def test_backfill_uses_the_store_before_its_range(spark, folder):
         (line, b - LO): 1 for line, size in ((1, 3), (5, 1)) for b in range(-(-T0 // 30), -(-(T0 + 60) // 30)) if b - size < bucket(5) <= b}
 
 
+def test_nightly_run_reports_sites_and_can_be_repeated(spark, folder, tmp_path):
+    out = str(tmp_path / "nightly")
+    merged = store(BY_ARRIVAL + [("a.y", 5, 1000), ("a.y", 5, 1001), ("a.y", 7, 1002)])
+    known = {(s, t) for s, t, _, _ in STORED}
+    first = (T0 // 86400 - 7) * 86400 - T0
+    days = defaultdict(lambda: [0, 0, set(), 0, 0])
+    for s, t in merged:
+        if t >= first:
+            day = days[s.split(".")[0], (T0 + t) // 86400]
+            day[0] += 1
+            day[1] += (s, t) not in known
+            day[2].add(s)
+    for series, size, rule in (("a.y", 3, "range"), ("b", 2, "low_avg"), ("ghost", 4, None), ("late", 2, "range"), ("a.y", 1, "low_avg")):
+        held = defaultdict(list)
+        for (s, t), v in merged.items():
+            if s == series:
+                held[bucket(t)].append(v)
+        for b in range(-(-(T0 + first) // 30), -(-(T0 + 1100) // 30)):
+            values = [v for k in range(b - size + 1, b + 1) for v in held.get(k, [])]
+            alert = values and (rule == "range" and max(values) - min(values) > 7 or rule == "low_avg" and sum(values) / len(values) < 3)
+            day = days[series.split(".")[0], b * 30 // 86400]
+            day[3] += bool(alert)
+            day[4] += not values
+    expected = [(site, day, n, added, len(series), alerts, silent) for (site, day), (n, added, series, alerts, silent) in days.items()]
+    hourly = None
+    for _ in range(2):
+        report = nightly.nightly_batch(spark, folder, out)
+        same(rows(report.withColumn("day", F.unix_date("day"))), expected)
+        table = rows(HourlyStats(spark, f"{out}/hourly").read())
+        assert hourly in (None, table)
+        hourly = table
+    assert sum(r[8] for r in hourly) == len(merged) == ReadingStore(spark, f"{out}/store").read().count()
+    assert spark.read.parquet(f"{out}/rejected_records").count() == 2 and spark.read.parquet(f"{out}/rejected_lines").count() == 2
+
+
 RESULTS = [  # line_no, bucket, rule, status, value_range, avg_value
     (1, 0, "range", "alert", 9, 1.0), (1, 1, "range", "alert", 12, 1.0), (1, 2, "range", "ok", 2, 1.0), (1, 3, "range", "alert", 8, 1.0),
     (2, 0, "low_avg", "no_data", None, None), (2, 1, "low_avg", "alert", 0, 2.5), (2, 2, "low_avg", "alert", 0, 0.5), (2, 3, "low_avg", "ok", 0, 3.0)]
