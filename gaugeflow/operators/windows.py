@@ -69,7 +69,8 @@ def window_results(partials: DataFrame, config: DataFrame, lo: int | None, hi: i
     registry = registry or RuleRegistry.default()
     merged = window_statistics(partials, config, lo, hi)
     grid = config_grid(config, lo, hi)
-    results = apply_rules(grid.join(merged, ["series", "window_size", "bucket"], "left"), registry)
+    # merged, as the planner takes the grid to be as small as the config and would broadcast it
+    results = apply_rules(grid.join(merged.hint("merge"), ["series", "window_size", "bucket"], "left"), registry)
     for rule in registry.slot_rules():
         found = slot_results(partials, config.where(F.col("rule") == rule.name), lo, hi, rule).where("status = 'alert'")
         results = results.join(found.select("line_no", "bucket", F.col("message").alias("_said")), ["line_no", "bucket"], "left").withColumns({

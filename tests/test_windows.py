@@ -39,6 +39,15 @@ def test_golden_scenario(spark):
     assert avg[("seriesB", 2)] == 2.4 and avg[("seriesB", 3)] == 4.5
 
 
+def test_grid_of_buckets_is_never_broadcast(spark, scratch):
+    config_df(spark, CONFIG).write.parquet(f"{scratch}/config")  # a table of known, small size
+    readings = readings_df(spark, [(s, T0 + t, v) for s, t, v in SCENARIO])
+    found = windows.monitor(readings, spark.read.parquet(f"{scratch}/config"), B0, B0 + 5).where("n > 0")
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [series" in line and "window_size" in line.split("]")[0]]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert found.count() == sum(row[5] > 0 for row in EXPECTED)
+
+
 def test_extra_config_row_and_null_rule(spark):
     out = run(spark, config=CONFIG + [(4, "seriesA", 1, "low_avg"), (5, "seriesC", 2, None)]).collect()
     by = {(r.line_no, r.bucket - B0): r.status for r in out}
