@@ -88,7 +88,9 @@ def sliding_window_stats(readings: DataFrame, length_seconds: int = 300, slide_s
     """Statistics per series over epoch-aligned sliding windows ``[k*S, k*S + W)``.
 
     Readings are first reduced to panes, the longest stretches that no window
-    cuts.  Only panes are copied to the windows that contain them.
+    cuts.  Only panes are copied to the windows that contain them.  The copies
+    move to their window before they are merged: where they are made, each
+    belongs to another window, so a task would keep them all and merge nothing.
     """
     w_us, s_us = length_seconds * MICROS_PER_SECOND, slide_seconds * MICROS_PER_SECOND
     pane_us = math.gcd(w_us, s_us)
@@ -97,7 +99,7 @@ def sliding_window_stats(readings: DataFrame, length_seconds: int = 300, slide_s
     start = F.col("pane") * F.lit(pane_us)
     # Windows k with k*S <= start < k*S + W, i.e. k in (floor((start - W) / S), floor(start / S)].
     ks = F.sequence(floor_div(start - F.lit(w_us), s_us) + 1, floor_div(start, s_us))
-    return (panes.withColumn("k", F.explode(ks)).groupBy("series", "k").agg(*merge_stats())
+    return (panes.withColumn("k", F.explode(ks)).repartition("series", "k").groupBy("series", "k").agg(*merge_stats())
             .select("series",
                     F.timestamp_micros(F.col("k") * F.lit(s_us)).alias("window_start"),
                     F.timestamp_micros(F.col("k") * F.lit(s_us) + F.lit(w_us)).alias("window_end"),

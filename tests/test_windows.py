@@ -169,3 +169,15 @@ def test_slot_rules_without_a_range_or_config(spark):
         "line_no", "series", "window_size", "bucket", "rising", "status", "message"]
     partials = stats.bucket_stats(readings_df(spark, SCENARIO))
     assert windows.slot_results(partials, cfg.limit(0), B0, B0 + 5, rising_rule()).collect() == []
+
+
+def test_sliding_windows_merge_panes_after_the_shuffle(spark):
+    rows = [("a", T0 + 13 * i, i) for i in range(40)]
+    found = stats.sliding_window_stats(readings_df(spark, rows), 300, 60)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    copies = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    above = next(line for line in reversed(plan[:copies]) if "Aggregate" in line or "Exchange" in line)
+    assert "Exchange" in above  # where the copies are made there is nothing to merge, but all of them to hold
+    got = {(r.s, r.n, r.sum_value) for r in found.selectExpr("unix_seconds(window_start) AS s", "n", "sum_value").collect()}
+    inside = {s: [v for _, t, v in rows if s <= t < s + 300] for s in range(T0 // 60 * 60 - 300, T0 + 600, 60)}
+    assert got == {(s, len(v), sum(v)) for s, v in inside.items() if v}
