@@ -6,20 +6,20 @@ buckets ``[b-N+1, b]``.  Empty buckets count toward N, and a window with no
 reading at all is still a result row (``no_data``).
 
 Plan (pane-based windows): readings are first reduced to one partial per
-(series, bucket); each partial is then copied to the at most N windows that
-contain it and merged per (series, N, bucket).  The work is proportional to
-the tracked partials times N, never to the raw readings, and the merge is an
-ordinary partially aggregated shuffle.  A dense grid of config rows x
-buckets, generated from the config rows, is left-joined to the merged
-windows so silent windows still produce a row.
+(series, bucket).  Partials move to their config row and stretch of buckets
+while they are few, along with one empty row for every config row and stretch.
+There each is copied to the at most N windows that contain it, the copies are
+merged, and every window with a reading, or the empty row, is followed by the
+silent ones up to the next.  So neither copies nor results are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow import settings
+from gaugeflow.functions.timecols import bucket_of, floor_div
 from gaugeflow.operators.rules import NO_DATA_MESSAGE, RuleRegistry, SlotRule, apply_rules
 from gaugeflow.operators.stats import bucket_stats, merge_stats
 
@@ -29,6 +29,11 @@ RESULT_SCHEMA = ("line_no BIGINT, series STRING, window_size INT, rule STRING, b
                  "max_value BIGINT, min_value BIGINT, sum_value BIGINT, value_range BIGINT, avg_value DOUBLE, "
                  "status STRING, message STRING")
 
+#: Buckets in a row that one task computes for a config row: a day of half minutes.
+STRETCH = 2880
+#: Results of a task, once there are more than 64 tasks.
+TASK_RESULTS = 250_000
+
 
 def tracked_readings(readings: DataFrame, config: DataFrame) -> DataFrame:
     """Readings of configured series only."""
@@ -36,16 +41,41 @@ def tracked_readings(readings: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def window_statistics(partials: DataFrame, config: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Merged statistics per (series, window_size, bucket) for buckets ``lo..hi`` that hold data."""
-    sizes = config.select("series", "window_size").distinct()
-    n_col = F.col("window_size")
-    touched = (partials.join(sizes, "series")
-               .where((F.col("bucket") <= F.lit(hi)) & (F.col("bucket") + n_col - 1 >= F.lit(lo))))
-    first = F.greatest(F.col("bucket"), F.lit(lo))
-    last = F.least(F.col("bucket") + n_col - 1, F.lit(hi))
-    spread = touched.select("series", "window_size", F.explode(F.sequence(first, last)).alias("bucket"),
-                            "max_value", "min_value", "sum_value", "n")
-    return spread.groupBy("series", "window_size", "bucket").agg(*merge_stats())
+    """Merged statistics of every config row at every bucket ``lo..hi``, null where the window has no reading.
+
+    Each task makes the results of some config rows for a stretch of STRETCH
+    buckets.  There are as many tasks as the number of results asks for.
+    """
+    keys = ["line_no", "series", "window_size", "rule"]
+    first, last = lo // STRETCH, hi // STRETCH
+    results = config.count() * (hi - lo + 1)
+    tasks = min(-(-results // 50_000), max(64, -(-results // TASK_RESULTS)))
+    groups = max(1, -(-tasks // (last - first + 1)))
+    # rows that are equal in all columns count apart
+    rows = config.groupBy(*keys).count().select(
+        *keys, F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("copy"), F.pmod(F.xxhash64("line_no"), F.lit(groups)).alias("group"))
+    keys += ["copy", "group"]
+
+    def placed(df: DataFrame, start: Column, end: Column, *values) -> DataFrame:
+        """Each row once for every stretch between two buckets, with the part of it that lies between them."""
+        begin = F.col("stretch") * STRETCH
+        return df.select("*", F.explode(F.sequence(floor_div(start, STRETCH), floor_div(end, STRETCH))).alias("stretch")).select(
+            *keys, "stretch", F.greatest(start, begin).alias("start"), F.least(end, begin + STRETCH - 1).alias("end"), *values)
+
+    whole = lambda v: F.lit(v).cast("long")
+    empty = placed(rows, whole(lo), whole(hi), whole(None).alias("max_value"), whole(None).alias("min_value"), whole(0).alias("sum_value"), whole(0).alias("n"))
+    empty = empty.withColumn("end", F.col("start"))
+    ends = F.col("bucket") + F.col("window_size") - 1
+    near = partials.join(rows, "series").where((F.col("bucket") <= hi) & (ends >= lo) & (F.col("window_size") > 0))
+    found = placed(near, F.greatest("bucket", whole(lo)), F.least(ends, whole(hi)), "max_value", "min_value", "sum_value", "n")
+    moved = empty.unionByName(found).repartition(groups * (last - first + 1), "stretch", "group")
+    merged = moved.select(*keys, "stretch", F.explode(F.sequence("start", "end")).alias("first"), "max_value", "min_value", "sum_value", "n").groupBy(
+        *keys, "stretch", "first").agg(*merge_stats())
+    following = F.lead("first").over(Window.partitionBy(*keys, "stretch").orderBy("first"))
+    last_silent = F.coalesce(following, F.least(F.col("stretch") * STRETCH + STRETCH, whole(hi + 1))) - 1
+    filled = merged.withColumn("_until", last_silent).select("*", F.explode(F.sequence("first", "_until")).alias("bucket"))
+    value = lambda c: F.when((F.col("bucket") == F.col("first")) & (F.col("n") > 0), F.col(c)).alias(c)
+    return filled.select("line_no", "series", "window_size", "rule", "bucket", *map(value, ["max_value", "min_value", "sum_value", "n"]))
 
 
 def with_buckets(rows: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -67,10 +97,7 @@ def window_results(partials: DataFrame, config: DataFrame, lo: int | None, hi: i
     if lo is None or hi is None or hi < lo:
         return spark.createDataFrame([], RESULT_SCHEMA)
     registry = registry or RuleRegistry.default()
-    merged = window_statistics(partials, config, lo, hi)
-    grid = config_grid(config, lo, hi)
-    # merged, as the planner takes the grid to be as small as the config and would broadcast it
-    results = apply_rules(grid.join(merged.hint("merge"), ["series", "window_size", "bucket"], "left"), registry)
+    results = apply_rules(window_statistics(partials, config, lo, hi), registry)
     for rule in registry.slot_rules():
         found = slot_results(partials, config.where(F.col("rule") == rule.name), lo, hi, rule).where("status = 'alert'")
         results = results.join(found.select("line_no", "bucket", F.col("message").alias("_said")), ["line_no", "bucket"], "left").withColumns({
@@ -93,7 +120,6 @@ def monitor(readings: DataFrame, config: DataFrame, lo: int | None, hi: int | No
     """Window results from raw readings: only tracked series, only buckets that can reach the range."""
     if lo is None or hi is None:
         return window_results(readings, config, None, None, registry)
-    from gaugeflow.functions.timecols import bucket_of
     earliest = lo - max_window(config) + 1
     relevant = tracked_readings(readings, config).where(bucket_of("ts", seconds).between(earliest, hi))
     return window_results(bucket_stats(relevant, seconds), config, lo, hi, registry)

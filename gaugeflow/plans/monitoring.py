@@ -126,8 +126,8 @@ def backfill_alerts(spark: SparkSession, data_dir: str, ts_from: datetime | None
 
     Buckets are those whose start lies in ``[ts_from, ts_to)``, by default
     the stored time span; windows also count readings before the range.
-    The results table is range-partitioned by (day, line_no) before the
-    write, so a long day is split over several tasks.
+    Every task writes the results that it made, some config rows' for about a
+    day, so they are never shuffled.
     """
     cfg = inputs.config(spark, data_dir)
     hist = inputs.store_latest(spark, data_dir)
@@ -145,8 +145,7 @@ def write_alerts(readings: DataFrame, cfg: DataFrame, from_us: int, to_us: int,
     width = seconds * 1_000_000
     res = windows.monitor(readings, cfg, -(-from_us // width), -(-to_us // width) - 1, seconds)
     day = F.date_from_unix_date(floor_div(F.col("bucket") * F.lit(seconds), 86400).cast("int"))
-    (res.withColumn("day", day).repartitionByRange("day", "line_no")
-     .write.mode("overwrite").partitionBy("day").parquet(out_dir))
+    res.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(out_dir)
     return readings.sparkSession.read.schema(windows.RESULT_SCHEMA + ", day DATE").parquet(out_dir).select(*windows.RESULT_COLUMNS)
 
 

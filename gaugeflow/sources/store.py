@@ -199,7 +199,9 @@ class ReadingStore:
         snap_id = uuid.uuid4().hex
         folded = self._pointer()[1] if folded is None else folded
         out = with_calendar(rows.select("series", "ts", "value", "seq"))
+        # filters as small as their series allow; else each has a megabyte, far more than the rows of a quiet day
         (sort_for_layout(out).write.mode("errorifexists").option("parquet.bloom.filter.enabled#series", "true")
+         .option("parquet.bloom.filter.adaptive.enabled", "true")
          .partitionBy(*PARTITION_COLUMNS).parquet(self._snapshot_path(snap_id)))
         number = int(published[-1]) + 1 if (published := self._published()) else 0
         fs.write_text(self.spark, f"{self.root}/current/{number:012d}", json.dumps({"snapshot": snap_id, "folded": folded}))

@@ -66,3 +66,10 @@ def test_chart_query_opens_only_the_days_of_its_range(spark, scratch):
                 with open(os.path.join(folder, name), "wb") as f:
                     f.write(b"made unreadable for this test")
     assert [r.value for r in got.collect()] == [6]
+
+
+def test_snapshot_files_are_no_larger_than_their_rows_ask_for(spark, scratch):
+    store = ReadingStore(spark, f"{scratch}/store")
+    store.initialize(stored(spark))
+    sizes = [os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(store.root) for f in files if f.endswith(".parquet")]
+    assert sizes and max(sizes) < 100_000

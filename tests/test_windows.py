@@ -43,9 +43,11 @@ def test_grid_of_buckets_is_never_broadcast(spark, scratch):
     config_df(spark, CONFIG).write.parquet(f"{scratch}/config")  # a table of known, small size
     readings = readings_df(spark, [(s, T0 + t, v) for s, t, v in SCENARIO])
     found = windows.monitor(readings, spark.read.parquet(f"{scratch}/config"), B0, B0 + 5).where("n > 0")
-    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [series" in line and "window_size" in line.split("]")[0]]
-    assert joins and all("SortMergeJoin" in line for line in joins)
-    assert found.count() == sum(row[5] > 0 for row in EXPECTED)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    grid = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    # it is made last, so it is neither joined nor moved
+    assert not [line for line in plan[:grid] if "Join" in line or "Exchange" in line]
+    assert [line for line in plan[grid:] if "Exchange" in line]
 
 
 def test_extra_config_row_and_null_rule(spark):
@@ -181,3 +183,15 @@ def test_sliding_windows_merge_panes_after_the_shuffle(spark):
     got = {(r.s, r.n, r.sum_value) for r in found.selectExpr("unix_seconds(window_start) AS s", "n", "sum_value").collect()}
     inside = {s: [v for _, t, v in rows if s <= t < s + 300] for s in range(T0 // 60 * 60 - 300, T0 + 600, 60)}
     assert got == {(s, len(v), sum(v)) for s, v in inside.items() if v}
+
+
+def test_windows_reach_over_stretches_and_equal_config_rows_count_apart(spark, monkeypatch):
+    monkeypatch.setattr(windows, "STRETCH", 7)
+    rows = [("s1", T0 + 30 * k, k) for k in (-4, 0, 1, 9, 30)]
+    config = [(1, "s1", 10, "range"), (1, "s1", 10, "range"), (2, "s1", 1, None), (3, "ghost", 3, "low_avg")]
+    lo, hi = B0 - 2, B0 + 33
+    got = windows.monitor(readings_df(spark, rows), config_df(spark, config), lo, hi).collect()
+    expected = brute_force(rows, config, lo, hi)
+    assert sorted((r.line_no, r.bucket) for r in got) == sorted((line, b) for line, *_ in config for b in range(lo, hi + 1))
+    for r in got:
+        assert (r.n, r.max_value, r.min_value, r.sum_value) == expected[r.line_no, r.bucket]
