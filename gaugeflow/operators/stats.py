@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow import settings
 from gaugeflow.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, bucket_of, truncate_to,
                                           utc_calendar, micros, floor_div)
+from gaugeflow.sources.workdir import written
 
 
 def exact_sum(col: str):
@@ -76,10 +77,18 @@ def bucket_counts(readings: DataFrame, lo: int | None, hi: int | None,
 
 
 def bucket_sample(readings: DataFrame, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
-    """One reading per non-empty bucket: the one with the smallest (arrival_ts, topic, partition, offset)."""
+    """One reading per non-empty bucket: the one with the smallest (arrival_ts, topic, partition, offset).
+
+    The earliest arrival of each bucket is found first, as numbers merge in a
+    hash table of one row per bucket.  Only readings of that arrival are then
+    compared whole, for which a task sorts them.
+    """
+    placed = readings.withColumns({"bucket": bucket_of("ts", seconds), "_at": F.coalesce(F.unix_micros("arrival_ts"), F.lit(-2**63))})
+    # written, so Spark knows how few they are and leaves the readings where they are
+    first = written(placed.groupBy("bucket").agg(F.min("_at").alias("_at")), "first-arrivals")
     order = F.struct("arrival_ts", "topic", "partition", "offset")
     pick = F.struct("series", "ts", "value", "topic", "partition", "offset")
-    return (readings.select(bucket_of("ts", seconds).alias("bucket"), order.alias("o"), pick.alias("r"))
+    return (placed.join(first, ["bucket", "_at"], "left_semi").select("bucket", order.alias("o"), pick.alias("r"))
             .groupBy("bucket").agg(F.min_by("r", "o").alias("r"))
             .select("bucket", "r.series", "r.ts", "r.value", "r.topic", "r.partition", "r.offset"))
 

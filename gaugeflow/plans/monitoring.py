@@ -12,7 +12,7 @@ from gaugeflow.functions.timecols import bucket_of, floor_div
 from gaugeflow.operators import reports, stats, windows
 from gaugeflow.operators.rules import RuleRegistry, SlotRule, max_above_rule, rising_rule
 from gaugeflow.plans import inputs
-from gaugeflow.sources.workdir import new_work_dir
+from gaugeflow.sources.workdir import new_work_dir, written
 
 
 def bucket_stats(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
@@ -27,8 +27,8 @@ def bucket_counts(spark: SparkSession, data_dir: str, seconds: int = settings.BU
 
 
 def bucket_sample(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
-    """One repeatable sample reading per non-empty bucket."""
-    return stats.bucket_sample(inputs.readings(spark, data_dir), seconds)
+    """One repeatable sample reading per non-empty bucket; the topic is decoded once and its readings are read twice."""
+    return stats.bucket_sample(written(inputs.readings(spark, data_dir), "readings"), seconds)
 
 
 def monitor_alerts(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS,

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import stats, windows
 from gaugeflow.operators.rules import RuleRegistry, low_average_rule, max_above_rule, range_rule, rising_rule
-from tests.helpers import T0, config_df, readings_df
+from tests.helpers import T0, config_df, readings_df, ts
 
 B0 = T0 // 30  # bucket index of T0
 SCENARIO = [("seriesA", 1, 1), ("seriesB", 2, 1), ("seriesB", 3, 1), ("seriesB", 4, 1), ("seriesC", 5, 100),
@@ -195,3 +195,13 @@ def test_windows_reach_over_stretches_and_equal_config_rows_count_apart(spark, m
     assert sorted((r.line_no, r.bucket) for r in got) == sorted((line, b) for line, *_ in config for b in range(lo, hi + 1))
     for r in got:
         assert (r.n, r.max_value, r.min_value, r.sum_value) == expected[r.line_no, r.bucket]
+
+
+def test_samples_sort_only_readings_of_a_buckets_first_arrival(spark):
+    rows = [("t", p, o, s, ts(T0 + t), v, ts(T0 + at)) for p, o, s, t, v, at in
+            [(1, 0, "a", 1, 10, 5), (0, 7, "b", 2, 11, 5), (0, 3, "c", 3, 12, 5), (0, 1, "d", 4, 13, 6), (2, 0, "e", 40, 14, 50)]]
+    found = stats.bucket_sample(spark.createDataFrame(
+        rows, "topic STRING, partition INT, offset BIGINT, series STRING, ts TIMESTAMP, value BIGINT, arrival_ts TIMESTAMP"))
+    assert {(r.bucket - B0, r.series, r.value, r.offset) for r in found.collect()} == {(0, "c", 12, 3), (1, "e", 14, 0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("min_by") < plan.index("LeftSemi")
