@@ -1,9 +1,10 @@
 """Streaming jobs over topic records, built from per-batch handlers.
 
 ``run_topic_stream`` drives one stream of topic records through a list of
-handlers.  Each trigger's records are decoded once and persisted, the
-batch's arrival span is recorded, and every handler writes its outputs for
-that batch id.  Handlers:
+handlers.  Each trigger's records are decoded once and written to a folder of
+their own until the trigger ends, so tasks read stretches of bounded size and
+only the columns they use.  The batch's arrival span is recorded, and every
+handler writes its outputs for that batch id.  Handlers:
 
 * :func:`quarantine` — decoded readings and rejected records.
 * :func:`capture` — readings appended to a :class:`ReadingStore` log.
@@ -81,19 +82,12 @@ def run_topic_stream(records: DataFrame, state_root: str, handlers: list[Handler
         records = records.unionByName(ticks.select("timestamp"), allowMissingColumns=True)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            before, after = progress.record(batch_id, df)
-            arrived = df.where("topic IS NOT NULL")
-            decoded = rd.decode_all(arrived).persist()
-            try:
-                batch = Batch(df.sparkSession, batch_id, arrived, decoded, before, after, tables, stream_id(df.sparkSession, checkpoint))
-                for h in handlers:
-                    h(batch)
-            finally:
-                decoded.unpersist()
-        finally:
-            df.unpersist()
+        with tables.held("decoded", rd.decode_all(df)) as found:
+            before, after = progress.record(batch_id, found.withColumnRenamed("arrival_ts", "timestamp"))
+            batch = Batch(df.sparkSession, batch_id, df.where("topic IS NOT NULL"), found.where("topic IS NOT NULL"), before, after, tables,
+                          stream_id(df.sparkSession, checkpoint))
+            for h in handlers:
+                h(batch)
 
     writer = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True}))

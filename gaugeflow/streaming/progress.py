@@ -11,7 +11,9 @@ boundary before and after the batch.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +59,16 @@ class BatchTables:
             fs.delete_own(self.spark, self.path(table, written.pop(0)))
         return self.spark.read.schema(df.schema).parquet(self.path(table, batch_id))
 
+    @contextmanager
+    def held(self, name: str, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` written to a new folder and read back, until the block ends."""
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        try:
+            df.write.parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            fs.delete_own(self.spark, path)
+
     def version(self, table: str, upto: int | None = None) -> DataFrame | None:
         """The newest version of a state table (or the newest up to batch ``upto``); None before the first."""
         ids = [b for b in self.batches(table) if upto is None or b <= upto]

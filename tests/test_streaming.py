@@ -205,3 +205,17 @@ def test_latest_values_rewrite_only_the_parts_of_their_series(spark, scratch, mo
     assert [sum(n.startswith("part=") for n in names) for names in written][1:] == [1, 1]
     got = {r.series: (r.last_ts.timestamp() - T0, r.last_value) for r in jobs.latest_values_output(spark, state).collect()}
     assert got == {f"s{i}": (10, i) for i in range(40)} | {"s3": (11, 77), "s4": (10, 78)}
+
+
+def test_handlers_read_decoded_records_from_files_that_go_with_the_trigger(spark, scratch):
+    src, state, plans = os.path.join(scratch, "in"), os.path.join(scratch, "state"), []
+    write_files(spark, scratch, make_records(), 0, 15, 0)
+
+    def look(b):
+        plans.append(b.decoded._jdf.queryExecution().executedPlan().toString())
+        assert b.decoded.count() == b.records.count() == 15
+
+    jobs.run_topic_stream(stream_topic_archive(spark, src), state, [look]).awaitTermination()
+    # a cache is read in whole partitions with all columns, files in stretches
+    assert len(plans) == 1 and "FileScan" in plans[0] and "InMemoryTableScan" not in plans[0]
+    assert not [n for n in os.listdir(state) if n.startswith("decoded")]
