@@ -303,30 +303,29 @@ def dedup_resends(horizon_seconds: float = 600.0) -> Handler:
     h_us = int(horizon_seconds * MICROS_PER_SECOND)
 
     def handle(b: Batch) -> None:
-        # copies of a payload decode alike, so what doesn't decode can't suppress a reading
-        recs = b.decoded.where("reason IS NULL").select(F.sha2(F.col("raw"), 256).alias("digest"),
+        # copies of a payload decode alike, so what doesn't decode can't suppress a reading, and one reading stands for all copies
+        recs = b.decoded.where("reason IS NULL").select(F.sha2(F.col("raw"), 256).alias("digest"), F.struct("series", "ts", "value").alias("reading"),
                                 F.struct(F.unix_micros("arrival_ts").alias("a"), "topic", "partition", "offset").alias("o"))
         state = b.tables.version("dedup_state", b.batch_id - 1)
-        groups = recs.groupBy("digest").agg(F.array_sort(F.collect_list("o")).alias("copies"))
+        groups = recs.groupBy("digest").agg(F.array_sort(F.collect_list("o")).alias("copies"), F.any_value("reading").alias("reading"))
         if state is not None:
             groups = groups.join(state, "digest", "left")
         else:
             groups = groups.withColumn("last_kept", F.lit(None).cast("long"))
         start = F.struct(F.col("last_kept").alias("last"),
                          F.array().cast("array<struct<a:bigint,topic:string,partition:int,offset:bigint>>").alias("kept"))
+        # a record that was delivered twice is no resend
         walk = F.aggregate(
             "copies", start,
-            lambda acc, x: F.when(acc["last"].isNull() | (x["a"] - acc["last"] > F.lit(h_us)),
+            lambda acc, x: F.when(acc["last"].isNull() | (x["a"] - acc["last"] > F.lit(h_us)) | x.eqNullSafe(F.try_element_at(acc["kept"], F.lit(-1))),
                                   F.struct(x["a"].alias("last"), F.array_append(acc["kept"], x).alias("kept")))
             .otherwise(acc))
-        walked = groups.select("digest", walk.alias("w")).persist()
-        kept = walked.select(F.inline("w.kept")).select("topic", "partition", "offset")
-        out = rd.readings_of(b.decoded).join(kept, ["topic", "partition", "offset"], "left_semi")
-        b.tables.write("dedup", b.batch_id, out)
-        horizon = (b.after.last_us or 0) - h_us
-        new_state = walked.select("digest", F.col("w.last").alias("last_kept"))
-        if state is not None:
-            new_state = state.join(new_state.select("digest"), "digest", "left_anti").unionByName(new_state)
-        b.tables.advance("dedup_state", b.batch_id, new_state.where(F.col("last_kept") >= F.lit(horizon)))
-        walked.unpersist()
+        with b.tables.held("walked", groups.select("digest", "reading", walk.alias("w"))) as walked:
+            kept = walked.select("reading", F.inline("w.kept")).dropna(subset=["partition", "offset"])
+            b.tables.write("dedup", b.batch_id, kept.select("topic", "partition", "offset", "reading.*", F.timestamp_micros("a").alias("arrival_ts")))
+            horizon = (b.after.last_us or 0) - h_us
+            new_state = walked.select("digest", F.col("w.last").alias("last_kept"))
+            if state is not None:
+                new_state = state.join(new_state.select("digest"), "digest", "left_anti").unionByName(new_state)
+            b.tables.advance("dedup_state", b.batch_id, new_state.where(F.col("last_kept") >= F.lit(horizon)))
     return handle

@@ -219,3 +219,26 @@ def test_handlers_read_decoded_records_from_files_that_go_with_the_trigger(spark
     # a cache is read in whole partitions with all columns, files in stretches
     assert len(plans) == 1 and "FileScan" in plans[0] and "InMemoryTableScan" not in plans[0]
     assert not [n for n in os.listdir(state) if n.startswith("decoded")]
+
+
+def test_resends_are_dropped_without_joining_the_kept_positions(spark, scratch, monkeypatch):
+    src, state, plans, write = os.path.join(scratch, "in"), os.path.join(scratch, "state"), [], BatchTables.write
+
+    def message(offset, series, at):
+        return None, json.dumps({"series": series, "timestamp": T0, "value": 7}).encode(), "t", 0, offset, ts(T0 + at)
+
+    def look(tables, table, batch_id, df, *rest):
+        if table == "dedup":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(tables, table, batch_id, df, *rest)
+
+    monkeypatch.setattr(BatchTables, "write", look)
+    for i, batch in enumerate([[message(0, "a", 1), message(1, "a", 2), message(2, "b", 3), message(2, "b", 3)],
+                               [message(3, "a", 500), message(4, "b", 700), message(5, "c", 701)]]):
+        write_files(spark, scratch, [None] * 4 * i + batch, 4 * i, 4 * i + 4, 4 * i)
+        jobs.run_topic_stream(stream_topic_archive(spark, src), state, [jobs.dedup_resends(600)]).awaitTermination()
+    got = BatchTables(spark, state).read("dedup").collect()
+    # offset 2 was delivered twice, which is no resend
+    assert sorted((r.offset, r.series, r.value, r.arrival_ts.timestamp() - T0) for r in got) == [
+        (0, "a", 7, 1), (2, "b", 7, 3), (2, "b", 7, 3), (4, "b", 7, 700), (5, "c", 7, 701)]
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
