@@ -14,6 +14,9 @@ from gaugeflow.operators.rules import RuleRegistry, SlotRule, max_above_rule, ri
 from gaugeflow.plans import inputs
 from gaugeflow.sources.workdir import new_work_dir, written
 
+#: Days of which one task writes window results at once; if it has more, it sorts the rest.
+TASK_DAYS = 8
+
 
 def bucket_stats(spark: SparkSession, data_dir: str, seconds: int = settings.BUCKET_SECONDS) -> DataFrame:
     """Max, min, sum and count per series per bucket, for every series, tracked or not."""
@@ -145,7 +148,14 @@ def write_alerts(readings: DataFrame, cfg: DataFrame, from_us: int, to_us: int,
     width = seconds * 1_000_000
     res = windows.monitor(readings, cfg, -(-from_us // width), -(-to_us // width) - 1, seconds)
     day = F.date_from_unix_date(floor_div(F.col("bucket") * F.lit(seconds), 86400).cast("int"))
-    res.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    conf, writers = readings.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    # a task's results are of a few days, whose files it writes side by side; with one file at a time, it would sort them all by day
+    conf.set(writers, str(max(int(before), TASK_DAYS)))
+    try:
+        res.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    finally:
+        conf.set(writers, before)
     return readings.sparkSession.read.schema(windows.RESULT_SCHEMA + ", day DATE").parquet(out_dir).select(*windows.RESULT_COLUMNS)
 
 

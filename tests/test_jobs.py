@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timecols import micros
@@ -157,6 +158,17 @@ def test_backfill_uses_the_store_before_its_range(spark, folder):
         (line, b - LO): 1 for line, size in ((1, 3), (5, 1)) for b in range(-(-T0 // 30), -(-(T0 + 60) // 30)) if b - size < bucket(5) <= b}
 
 
+def test_backfill_writes_the_days_of_a_task_side_by_side(spark, folder, monkeypatch):
+    option, during, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **named: (during.append(int(spark.conf.get(option))), write(*args, **named))[1])
+    before, days = spark.conf.get(option), monitoring.TASK_DAYS + 4
+    got = monitoring.backfill_alerts(spark, folder, ts(T0 - 86400 * days), ts(T0))
+    # with no more than one file at a time, Spark sorts all results by day
+    assert during[-1] > 1 and spark.conf.get(option) == before
+    assert {(r.line_no, r["count"]) for r in got.groupBy("line_no").count().collect()} == {(line, 2880 * days) for line in range(1, 6)}
+    assert got.distinct().count() == 5 * 2880 * days
+
+
 def test_nightly_run_reports_sites_and_can_be_repeated(spark, folder, tmp_path):
     out = str(tmp_path / "nightly")
     merged = store(BY_ARRIVAL + [("a.y", 5, 1000), ("a.y", 5, 1001), ("a.y", 7, 1002)])
